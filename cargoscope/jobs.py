@@ -16,8 +16,10 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoscope.plans import reports
+from cargoscope.operators import rules
+from cargoscope.plans import analytics, reports
 from cargoscope.plans.warehouse import Warehouse, build_warehouse, open_warehouse
+from cargoscope.plans.warehouse import errors_by_run as build_errors_by_run
 from cargoscope.session import work_dir
 from cargoscope.sources.tables import read_tables
 
@@ -136,3 +138,144 @@ bridge_shipment_employees = _table("bridge_shipment_employees")
 def migration_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The error-log rows of the current build's run."""
     return warehouse(spark, source_dir).errors()
+
+
+def errors_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows of the current build counted by target table and error code."""
+    wh = warehouse(spark, source_dir)
+    return build_errors_by_run(wh.table("migration_errors"), wh.run_id)
+
+
+# Business questions and reporting transforms over the warehouse.
+
+
+def on_time_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time, late and unknown deliveries per scheduled month."""
+    return analytics.on_time_delivery(dwh(spark, source_dir))
+
+
+def transit_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean whole days in transit per route."""
+    return analytics.transit_by_route(dwh(spark, source_dir))
+
+
+def transit_by_vehicle_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean whole days in transit per vehicle type."""
+    return analytics.transit_by_vehicle_type(dwh(spark, source_dir))
+
+
+def route_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes ranked by cancelled and returned share."""
+    return analytics.route_failure_rates(dwh(spark, source_dir))
+
+
+def shipment_volume_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly shipments and weight with month-over-month change."""
+    return analytics.shipment_volume_trend(dwh(spark, source_dir))
+
+
+def top_clients_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten clients with the most shipment facts and their declared value."""
+    return analytics.top_clients_by_value(dwh(spark, source_dir))
+
+
+def clients_most_overdue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten clients with the most overdue invoices."""
+    return analytics.clients_most_overdue(dwh(spark, source_dir))
+
+
+def revenue_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced amount by year, quarter and month with subtotals."""
+    return analytics.revenue_by_period(dwh(spark, source_dir))
+
+
+def days_to_pay_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days to pay per client."""
+    return analytics.days_to_pay_by_client(dwh(spark, source_dir))
+
+
+def days_to_pay_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days to pay per invoice status."""
+    return analytics.days_to_pay_by_status(dwh(spark, source_dir))
+
+
+def overdue_outstanding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total amount outstanding past its due date."""
+    return analytics.overdue_outstanding(dwh(spark, source_dir), AS_OF)
+
+
+def overdue_by_shipment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue rate of invoices by their shipment's status."""
+    return analytics.overdue_by_shipment_profile(dwh(spark, source_dir))
+
+
+def geography_uppercase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Geography with upper-case city names."""
+    return analytics.geography_uppercase(dwh(spark, source_dir))
+
+
+def overdue_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each invoice fact with its overdue ageing band."""
+    return analytics.overdue_category(dwh(spark, source_dir))
+
+
+def overdue_ageing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices, amount and clients per ageing band."""
+    return analytics.overdue_ageing_summary(dwh(spark, source_dir))
+
+
+def geography_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments by client country and city with subtotals."""
+    return analytics.geography_hierarchy(dwh(spark, source_dir))
+
+
+def calendar_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments by scheduled year, quarter, month and day with subtotals."""
+    return analytics.calendar_hierarchy(dwh(spark, source_dir))
+
+
+def approx_distinct_shipments_per_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and approximate distinct shipments per employee."""
+    return analytics.approx_distinct_shipments_per_employee(sources(spark, source_dir, ["delivery_events"])["delivery_events"])
+
+
+def approx_transit_quantiles_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days in transit per route."""
+    return analytics.approx_transit_quantiles_by_route(dwh(spark, source_dir))
+
+
+# Data rules over the operational tables.
+
+
+def shipment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shipment weight, volume and value recomputed from items."""
+    return rules.shipment_totals(sources(spark, source_dir, ["shipment_items"])["shipment_items"])
+
+
+def invoice_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice status derived from dates as of the run day."""
+    return rules.invoice_status(sources(spark, source_dir, ["invoices"])["invoices"], AS_OF)
+
+
+def event_chain_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed against expected event chains per shipment."""
+    src = sources(spark, source_dir, ["shipments", "delivery_events"])
+    return rules.event_chain_check(src["shipments"], src["delivery_events"])
+
+
+def staged_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items of open shipments placed at their origin warehouse."""
+    src = sources(spark, source_dir, ["shipments", "shipment_items"])
+    return rules.staged_inventory(src["shipments"], src["shipment_items"])
+
+
+def inventory_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged inventory against recorded inventory."""
+    src = sources(spark, source_dir, ["shipments", "shipment_items", "warehouse_inventory"])
+    return rules.inventory_discrepancies(rules.staged_inventory(src["shipments"], src["shipment_items"]), src["warehouse_inventory"])
+
+
+def shipment_weight_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked against item-derived shipment weight."""
+    src = sources(spark, source_dir, ["shipments", "shipment_items"])
+    return rules.shipment_weight_reconciliation(src["shipments"], src["shipment_items"])
