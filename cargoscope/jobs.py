@@ -15,12 +15,18 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cargoscope.operators import rules
-from cargoscope.plans import analytics, reports
+from cargoscope.operators import integrity, keys, mutate, rules
+from cargoscope.plans import analytics, loading, refresh, reports, static
 from cargoscope.plans.warehouse import Warehouse, build_warehouse, open_warehouse
 from cargoscope.plans.warehouse import errors_by_run as build_errors_by_run
-from cargoscope.session import work_dir
+from cargoscope.schema import ACCOUNT_FIELDS
+from cargoscope.session import scratch_path, work_dir
+from cargoscope.sources import csv as csv_io
+from cargoscope.sources import export
+from cargoscope.sources import tables as tables_mod
+from cargoscope.sources.store import TableStore
 from cargoscope.sources.tables import read_tables
 
 AS_OF = dt.date(2026, 6, 1)
@@ -279,3 +285,191 @@ def shipment_weight_reconciliation(spark: SparkSession, source_dir: str) -> Data
     """Booked against item-derived shipment weight."""
     src = sources(spark, source_dir, ["shipments", "shipment_items"])
     return rules.shipment_weight_reconciliation(src["shipments"], src["shipment_items"])
+
+
+def client_frequency_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly shipments per client attributed to the client version valid at the time."""
+    tables = dwh(spark, source_dir)
+    return analytics.client_frequency_history(tables["fact_shipments"], tables["dim_client"], _client_history(spark, source_dir))
+
+
+# Loading, validation and key bookkeeping over the operational tables.
+
+
+def validate_operational_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every constraint violation in the ten operational tables."""
+    return integrity.validate_tables(sources(spark, source_dir))
+
+
+def load_operational_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-or-nothing load of the ten tables into a new store; rows loaded and status per table."""
+    store = TableStore(spark, scratch_path(spark, "operational"))
+    return loading.load_tables(spark, sources(spark, source_dir), store)
+
+
+def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-level load into a new store with a quarantine; counts per table."""
+    return loading.load_with_quarantine(spark, sources(spark, source_dir), scratch_path(spark, "quarantine-load"))
+
+
+def key_high_water(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and largest key per operational table."""
+    return tables_mod.key_high_water(sources(spark, source_dir))
+
+
+def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client accounts written as CSV and read back with the declared schema."""
+    accounts = sources(spark, source_dir, ["client_accounts"])["client_accounts"]
+    return csv_io.csv_round_trip(accounts, scratch_path(spark, "csv", "client_accounts"))
+
+
+def export_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The thirteen warehouse tables written to a new folder; rows written per table."""
+    return export.export_warehouse(spark, dwh(spark, source_dir), scratch_path(spark, "export"))
+
+
+# Batch changes.
+
+
+def _snapshot(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    return TableStore(spark, scratch_path(spark, "snapshots")).write(name, df)
+
+
+def apply_client_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client accounts after applying every revision as a versioned update."""
+    src = sources(spark, source_dir, ["client_accounts", "account_revisions"])
+    updated = mutate.versioned_update(
+        src["client_accounts"], src["account_revisions"], "client_id", ACCOUNT_FIELDS, ["changed_at", "revision_id"], NOW
+    )
+    return _snapshot(spark, "client_accounts", updated)
+
+
+def apply_client_revisions_optimistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome per revision when revisions apply only on a matching expected version."""
+    src = sources(spark, source_dir, ["client_accounts", "account_revisions"])
+    updated, outcomes, conflicts = mutate.optimistic_update(src["client_accounts"], src["account_revisions"], NOW)
+    store = TableStore(spark, scratch_path(spark, "snapshots"))
+    outcomes = store.write("revision_outcomes", outcomes)
+    store.write("client_accounts", updated)
+    store.write("revision_conflicts", outcomes.filter(F.col("outcome") == "conflict"))
+    return outcomes
+
+
+def _client_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = dwh(spark, source_dir)
+    revisions = sources(spark, source_dir, ["account_revisions"])["account_revisions"]
+    return mutate.scd2_apply(tables["dim_client"], revisions, tables["dim_geography"])
+
+
+def client_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client dimension after applying revisions as type 2 history."""
+    return _snapshot(spark, "dim_client", _client_history(spark, source_dir))
+
+
+def insert_new_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client accounts plus a first-version row for each client only revisions name."""
+    src = sources(spark, source_dir, ["client_accounts", "account_revisions"])
+    return mutate.insert_if_missing_clients(src["client_accounts"], src["account_revisions"])
+
+
+def delete_cancelled_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purge cancelled, uninvoiced shipments with their items, inventory rows and events."""
+    src = sources(spark, source_dir, ["shipments", "shipment_items", "delivery_events", "warehouse_inventory", "invoices"])
+    doomed = (
+        src["shipments"]
+        .filter(F.col("status") == "cancelled")
+        .join(src["invoices"].select("shipment_id"), "shipment_id", "left_anti")
+        .select("shipment_id")
+    )
+    result = mutate.delete_cascade(src, doomed)
+    store = TableStore(spark, scratch_path(spark, "snapshots"))
+    rows = []
+    for name in ["shipments", "shipment_items", "warehouse_inventory", "delivery_events"]:
+        kept, deleted = result[name]
+        stored = store.write(name, kept)
+        before = src[name].count()
+        after = stored.count()
+        rows.append((name, before, before - after, after))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
+
+
+def delete_inactive_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete inactive employees, NULL references to them; one row per changed row."""
+    src = sources(spark, source_dir, ["employees", "vehicles", "delivery_events"])
+    gone = src["employees"].filter(~F.col("is_active")).select("employee_id")
+    new_tables, changes = mutate.delete_set_null(src, gone, NOW)
+    store = TableStore(spark, scratch_path(spark, "snapshots"))
+    for name, df in new_tables.items():
+        store.write(name, df)
+    return store.write("changed_rows", changes)
+
+
+def delete_old_clients_restricted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blockers of deleting clients created before 2019; nothing is deleted if any exists."""
+    src = sources(spark, source_dir, ["client_accounts", "shipments", "invoices"])
+    requested = src["client_accounts"].filter(F.col("created_at") < F.lit(dt.datetime(2019, 1, 1))).select("client_id")
+    blockers = mutate.delete_restrict_blockers(src, requested)
+    if blockers.isEmpty():
+        remaining = src["client_accounts"].join(requested.distinct(), "client_id", "left_anti")
+        _snapshot(spark, "client_accounts", remaining)
+    return blockers
+
+
+# Warehouse bookkeeping.
+
+
+def seed_static_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed the four lookups twice into a new store; the second run inserts nothing."""
+    store = TableStore(spark, scratch_path(spark, "lookups"))
+    static.seed_static_lookups(spark, store)
+    second = static.seed_static_lookups(spark, store)
+    return second.select("table_name", "row_count", F.col("inserted").alias("inserted_second_run"))
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free keys for known geography pairs, then continuing keys for pairs new in revisions."""
+    geo = dwh(spark, source_dir)["dim_geography"].select("city", "country")
+    existing = keys.assign_surrogate_keys(geo, ["city", "country"], "geography_key")
+    m = geo.count()
+    revisions = sources(spark, source_dir, ["account_revisions"])["account_revisions"]
+    new_pairs = (
+        revisions.select("city", "country").dropna().distinct().join(geo, ["city", "country"], "left_anti")
+    )
+    fresh = keys.assign_surrogate_keys(new_pairs, ["city", "country"], "geography_key", start=m)
+    return existing.withColumn("origin", F.lit("existing")).unionByName(fresh.withColumn("origin", F.lit("new"))).select(
+        "geography_key", "city", "country", "origin"
+    )
+
+
+def strict_client_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shipment's client resolved against current client rows: found, P0002 or P0003."""
+    current = dwh(spark, source_dir)["dim_client"].filter(F.col("is_current"))
+    ships = sources(spark, source_dir, ["shipments"])["shipments"].select("shipment_id", "client_id")
+    looked = keys.strict_lookup(ships, current, {"client_id": "client_id"}, "client_key", "client")
+    outcome = F.when(F.col("client_matches") == 1, F.lit("found")).when(F.col("client_matches") == 0, F.lit("P0002")).otherwise(
+        F.lit("P0003")
+    )
+    return looked.select(
+        "shipment_id", "client_id", F.col("client_matches").cast("bigint").alias("matches"), outcome.alias("outcome"), "client_key"
+    )
+
+
+def build_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full reload into a new warehouse folder; one summary row per derived table."""
+    root = scratch_path(spark, "warehouse")
+    return build_warehouse(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW).summary()
+
+
+def append_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A second build on top of a full one, without clearing; summary of the second run."""
+    root = scratch_path(spark, "warehouse")
+    src = sources(spark, source_dir)
+    build_warehouse(spark, src, root, as_of=AS_OF, now=NOW)
+    return build_warehouse(spark, src, root, as_of=AS_OF, now=NOW, full_reload=False).summary()
+
+
+def startup_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load with quarantine, build the warehouse, then store the six reports; rows stored per output."""
+    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    root = f"{work_dir(spark)}/cargoscope/refresh-{_FORMAT}/{digest}"
+    return refresh.startup_refresh(spark, sources(spark, source_dir), root, AS_OF, NOW)

@@ -321,3 +321,49 @@ def approx_transit_quantiles_by_route(dwh: dict[str, DataFrame], accuracy: int =
 
 def as_of_key(as_of: dt.date) -> Column:
     return date_key(F.lit(as_of))
+
+
+def client_frequency_history(facts: DataFrame, dim_client: DataFrame, history: DataFrame) -> DataFrame:
+    """Shipments per client, month and client version, with the change from the client's previous month.
+
+    A shipment belongs to the version of its client whose [valid_from,
+    valid_to) holds its scheduled date; version 1 also covers earlier dates.
+    Facts are first counted per (client, day); the version is then attached
+    as an as-of lookup: version starts and days are merged in date order per
+    client and each day takes the latest version started on or before it.
+    That touches each day once and never pairs days with versions.
+    """
+    day = F.to_date(F.col("scheduled_date_key").cast("string"), "yyyyMMdd")
+    daily = (
+        facts.join(dim_client.select("client_key", "client_id"), "client_key")
+        .groupBy("client_id", day.alias("d"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    starts = history.select(
+        "client_id",
+        F.when(F.col("scd_version") != 1, F.col("valid_from")).alias("d"),
+        F.col("scd_version").alias("_v"),
+    ).dropDuplicates(["client_id", "_v"])
+    merged = daily.select("client_id", "d", "_n", F.lit(None).cast("int").alias("_v"), F.lit(1).alias("_kind")).unionByName(
+        starts.select("client_id", "d", F.lit(None).cast("bigint").alias("_n"), "_v", F.lit(0).alias("_kind"))
+    )
+    w = Window.partitionBy("client_id").orderBy(F.col("d").asc_nulls_first(), "_kind", "_v").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    attributed = merged.withColumn("scd_version", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
+    attributed = attributed.withColumn("scd_version", F.coalesce(F.col("scd_version"), F.lit(1)))
+    per_version = attributed.groupBy(
+        "client_id", F.year("d").cast("smallint").alias("year"), F.month("d").cast("smallint").alias("month_num"), "scd_version"
+    ).agg(F.sum("_n").cast("bigint").alias("shipments"))
+    months = per_version.groupBy("client_id", "year", "month_num").agg(F.sum("shipments").alias("_total"))
+    wm = Window.partitionBy("client_id").orderBy("year", "month_num")
+    months = months.withColumn("prev_shipments", F.lag("_total").over(wm))
+    return per_version.join(months, ["client_id", "year", "month_num"]).select(
+        "client_id",
+        "year",
+        "month_num",
+        F.col("scd_version").cast("int").alias("scd_version"),
+        "shipments",
+        F.col("prev_shipments").cast("bigint").alias("prev_shipments"),
+        (F.col("_total") - F.col("prev_shipments")).cast("bigint").alias("change"),
+    )
