@@ -1,6 +1,6 @@
 """CSV source and sink in the order system's export dialect.
 
-UTF-8, a header row, fields quoted when they hold the separator, a quote or
+UTF-8, a header row, values kept with their surrounding spaces, fields quoted when they hold the separator, a quote or
 a line break, quotes doubled inside quoted fields, NULL as an unquoted empty
 field and an empty string as "". Columns bind by position to a declared
 schema; nothing is inferred.
@@ -29,6 +29,8 @@ def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
             escape='"',
             quote='"',
             encoding="UTF-8",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
             timestampNTZFormat=TIMESTAMP_FORMAT,
             timestampFormat=TIMESTAMP_FORMAT,
             dateFormat="yyyy-MM-dd",
@@ -53,6 +55,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
             encoding="UTF-8",
             multiLine=multi_line,
             mode="FAILFAST",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
             nullValue=_NULL_SENTINEL,
             timestampNTZFormat=TIMESTAMP_FORMAT,
             timestampFormat=TIMESTAMP_FORMAT,
