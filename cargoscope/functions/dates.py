@@ -33,3 +33,21 @@ def as_date(value: str | dt.date) -> dt.date:
 
 def as_timestamp(value: str | dt.datetime) -> dt.datetime:
     return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(ts_ntz: Column) -> Column:
+    """A zone-less timestamp as the instant with the same wall clock in UTC.
+
+    Computed from microseconds since the epoch, so the session time zone
+    plays no part; used where Spark needs an instant, such as watermarks.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts_ntz)
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of ntz_to_instant: the UTC wall clock of an instant, without zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cargoscope.operators import integrity, keys, mutate, rules
 from cargoscope.plans import analytics, loading, refresh, reports, static
-from cargoscope.plans.warehouse import Warehouse, build_warehouse, open_warehouse
+from cargoscope.plans.warehouse import Warehouse, open_warehouse
+from cargoscope.plans.warehouse import build_warehouse as run_build
 from cargoscope.plans.warehouse import errors_by_run as build_errors_by_run
 from cargoscope.schema import ACCOUNT_FIELDS
 from cargoscope.session import scratch_path, work_dir
@@ -54,7 +55,7 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
             root = warehouse_root(spark, source_dir)
             wh = open_warehouse(spark, root)
             if wh is None:
-                wh = build_warehouse(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW)
+                wh = run_build(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW)
             _built[key] = wh
         return _built[key]
 
@@ -112,8 +113,8 @@ def client_segmentation_corrected(spark: SparkSession, source_dir: str) -> DataF
 # Warehouse tables and the build itself.
 
 
-def build_warehouse_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows stored and rows logged per derived table for the current build."""
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full reload of the warehouse (once per session and source folder); rows stored and logged per derived table."""
     return warehouse(spark, source_dir).summary()
 
 
@@ -457,15 +458,15 @@ def strict_client_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """A full reload into a new warehouse folder; one summary row per derived table."""
     root = scratch_path(spark, "warehouse")
-    return build_warehouse(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW).summary()
+    return run_build(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW).summary()
 
 
 def append_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """A second build on top of a full one, without clearing; summary of the second run."""
     root = scratch_path(spark, "warehouse")
     src = sources(spark, source_dir)
-    build_warehouse(spark, src, root, as_of=AS_OF, now=NOW)
-    return build_warehouse(spark, src, root, as_of=AS_OF, now=NOW, full_reload=False).summary()
+    run_build(spark, src, root, as_of=AS_OF, now=NOW)
+    return run_build(spark, src, root, as_of=AS_OF, now=NOW, full_reload=False).summary()
 
 
 def startup_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
