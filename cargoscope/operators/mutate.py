@@ -9,13 +9,12 @@ to the table once, so a table is scanned once however many changes a key has.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cargoscope.operators import folds
 from cargoscope.operators.keys import assign_surrogate_keys, optional_lookup
 from cargoscope.schema import ACCOUNT_FIELDS, DEFAULT_CITY, TABLES
 
@@ -53,6 +52,10 @@ def versioned_update(
     return j.select(*cols)
 
 
+# The fold runs in Python workers; shipping its module by value means executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(folds)
+
 _OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("revision_id", T.LongType()),
@@ -64,42 +67,6 @@ _OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def _optimistic_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk revisions sorted by (client, changed_at, revision_id), carrying each client's version.
-
-    The state is one client's current version, carried across Arrow batches,
-    so a client with many revisions streams through without being held whole.
-    """
-    client, version = None, None
-    for b in batches:
-        out_before, out_after, outcome = [], [], []
-        for cid, stored, expected in zip(b["client_id"], b["_stored"], b["expected_version"]):
-            if cid != client:
-                client, version = cid, (None if pd.isna(stored) else int(stored))
-            if version is None:
-                outcome.append("unknown_client")
-                out_before.append(None)
-                out_after.append(None)
-            elif not pd.isna(expected) and int(expected) == version:
-                outcome.append("applied")
-                out_before.append(version)
-                version += 1
-                out_after.append(version)
-            else:
-                outcome.append("conflict")
-                out_before.append(version)
-                out_after.append(version)
-        yield pd.DataFrame(
-            {
-                "revision_id": b["revision_id"],
-                "client_id": b["client_id"],
-                "outcome": outcome,
-                "version_before": pd.array(out_before, dtype="Int32"),
-                "version_after": pd.array(out_after, dtype="Int32"),
-            }
-        )
-
-
 def optimistic_outcomes(clients: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per revision: applied, conflict or unknown_client, with versions before and after.
 
@@ -115,7 +82,7 @@ def optimistic_outcomes(clients: DataFrame, revisions: DataFrame) -> DataFrame:
     )
     n = int(revisions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = r.repartition(n, "client_id").sortWithinPartitions("client_id", "changed_at", "revision_id")
-    return ordered.mapInPandas(_optimistic_fold, _OUTCOME_SCHEMA)
+    return ordered.mapInPandas(folds.optimistic_fold, _OUTCOME_SCHEMA)
 
 
 def optimistic_update(

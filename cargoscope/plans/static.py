@@ -9,12 +9,14 @@ repeat, and a warehouse reload never clears these tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.functions.dates import date_key
 from cargoscope.operators.keys import insert_if_absent
+from cargoscope.plans.concurrent import run_together
 from cargoscope.schema import EMPLOYEE_ROLES, INVOICE_STATUSES, SHIPMENT_STATUSES, VEHICLE_TYPES
 from cargoscope.sources.store import TableStore
 
@@ -90,27 +92,46 @@ def static_lookup_rows(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def seed_static_lookups(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Insert absent lookup rows; returns (table_name, row_count, inserted) per lookup."""
-    results = []
-    for name, rows in static_lookup_rows(spark).items():
-        existing = store.read(name)
-        new_rows = insert_if_absent(existing, rows, NATURAL_KEYS[name])
-        inserted = new_rows.count()
-        if inserted:
-            combined = new_rows if existing is None else existing.unionByName(new_rows)
-            current = store.write(name, combined)
-        else:
-            current = existing
-        results.append((name, current.count(), inserted))
-    return spark.createDataFrame(results, "table_name string, row_count bigint, inserted bigint")
-
-
-def load_static_lookups(store: TableStore) -> dict[str, DataFrame]:
-    """The stored lookups; fails if any is missing or empty, before anything changes."""
+    """Insert absent lookup rows; returns (table_name, row_count, inserted) per lookup.
+
+    New and existing rows of all four lookups are counted in one job; only
+    lookups that gain rows are rewritten, and their new versions are
+    committed together.
+    """
+    current = store.current_paths()
+    existing = {n: spark.read.parquet(current[n]) for n in STATIC_LOOKUPS if n in current}
+    fresh = {n: insert_if_absent(existing.get(n), rows, NATURAL_KEYS[n]) for n, rows in static_lookup_rows(spark).items()}
+    tally = reduce(
+        DataFrame.unionByName,
+        [fresh[n].select(F.lit(n).alias("t"), F.lit(1).alias("new"), F.lit(0).alias("old")) for n in STATIC_LOOKUPS]
+        + [existing[n].select(F.lit(n).alias("t"), F.lit(0).alias("new"), F.lit(1).alias("old")) for n in existing],
+    )
+    counts = {r["t"]: (r["new"], r["old"]) for r in tally.groupBy("t").agg(F.sum("new").alias("new"), F.sum("old").alias("old")).collect()}
+    written = {n: store.new_version_path(n) for n in STATIC_LOOKUPS if counts.get(n, (0, 0))[0]}
+
+    def write(n: str) -> None:
+        combined = fresh[n] if n not in existing else existing[n].unionByName(fresh[n])
+        combined.write.mode("overwrite").parquet(written[n])
+
+    run_together({n: (lambda n=n: write(n)) for n in written})
+    store.commit_many(written)
+    rows = [(n, int(sum(counts.get(n, (0, 0)))), int(counts.get(n, (0, 0))[0])) for n in STATIC_LOOKUPS]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, inserted bigint")
+
+
+def load_static_lookups(store: TableStore, row_counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """The stored lookups; fails if any is missing or empty, before anything changes.
+
+    `row_counts` (from seeding) saves a scan per lookup when known.
+    """
+    paths = store.current_paths()
     out = {}
     for name in STATIC_LOOKUPS:
-        df = store.read(name)
-        if df is None or df.isEmpty():
+        if name not in paths:
+            raise RuntimeError(f"static lookup {name} is missing; seed the lookups first")
+        df = store.spark.read.parquet(paths[name])
+        empty = (row_counts[name] == 0) if row_counts is not None else df.isEmpty()
+        if empty:
             raise RuntimeError(f"static lookup {name} is empty; seed the lookups first")
         out[name] = df
     return out

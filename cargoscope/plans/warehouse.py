@@ -7,9 +7,10 @@ Layout under the warehouse root (a folder on shared storage):
   written once. A table is the untagged rows of the folders its run lists.
 - ``migration_errors/run_id=<run_id>/``: the rejected rows of one run; the log
   is the union of all run partitions, so a reload never clears it.
-- ``_runs/`` and ``runs/<run_id>/_steps/``: JSON commit records. A run is
-  current once its final record is written. A run that stopped part way is
-  resumed with the same run id, skipping the steps already recorded; since
+- ``_runs/``: JSON run records. A run is current once its final record is
+  written. A run that stopped part way is resumed with the same run id,
+  skipping the steps whose folders were committed (Spark's ``_SUCCESS``
+  marker); since
   every key is a function of the data, the resumed run stores the same
   tables an unbroken run would.
 """
@@ -30,9 +31,10 @@ from pyspark.sql.utils import AnalysisException
 from cargoscope.operators.keys import assign_surrogate_keys
 from cargoscope.plans import dimensions as D
 from cargoscope.plans import facts as FX
+from cargoscope.plans.concurrent import run_together
 from cargoscope.plans.static import STATIC_LOOKUPS, load_static_lookups, seed_static_lookups
 from cargoscope.schema import DEFAULT_CITY, HOME_COUNTRY
-from cargoscope.sources.store import TableStore
+from cargoscope.sources.store import TableStore, path_exists
 
 STEPS = [
     "dim_geography",
@@ -45,6 +47,14 @@ STEPS = [
     "fact_invoices",
     "bridge_shipment_employees",
 ]
+# Steps grouped so that each wave only reads tables of earlier waves; a wave's
+# steps run as concurrent Spark jobs.
+WAVES = [
+    ["dim_geography", "dim_vehicle", "dim_employee"],
+    ["dim_client", "dim_warehouse", "dim_route"],
+    ["fact_shipments", "fact_invoices"],
+    ["bridge_shipment_employees"],
+]
 WAREHOUSE_TABLES = [
     "dim_date",
     "dim_geography",
@@ -109,7 +119,6 @@ ERROR_LOG_COLUMNS = [
     "error_id", "run_id", "migrated_at", "source_table", "source_id", "target_table", "error_code", "error_msg", "error_detail",
 ]
 _RUN_SCHEMA = "seq long, run_id string, mode string, now string, status string, tables string, summary string"
-_STEP_SCHEMA = "step string, path string, rows_inserted long, errors_logged long"
 
 
 @dataclass
@@ -194,12 +203,12 @@ def build_warehouse(
     """Build (or, with full_reload=False, extend) the warehouse from operational tables.
 
     Seeds the static lookups if absent and fails before any change if one is
-    empty. Runs the nine steps in dependency order under one run id; every
+    empty. Runs the nine steps in dependency waves under one run id; every
     source row is either stored or logged once with its first failure.
     """
     lookup_store = TableStore(spark, f"{root}/lookups")
-    seed_static_lookups(spark, lookup_store)
-    lookups = load_static_lookups(lookup_store)
+    seeded = {r["table_name"]: r["row_count"] for r in seed_static_lookups(spark, lookup_store).collect()}
+    lookups = load_static_lookups(lookup_store, seeded)
 
     mode = "reload" if full_reload else "append"
     runs = _records(spark, f"{root}/_runs", _RUN_SCHEMA)
@@ -220,12 +229,8 @@ def build_warehouse(
     if not full_reload and base is not None:
         existing_paths = json.loads(base["tables"])
 
-    steps_path = f"{root}/runs/{run_id}/_steps"
-    done = {r["step"]: r for r in _records(spark, steps_path, _STEP_SCHEMA)}
-
     dwh: dict[str, DataFrame] = dict(lookups)
     paths: dict[str, list[str]] = {}
-    summary: list[tuple[str, int, int]] = []
 
     def existing(name: str) -> DataFrame | None:
         return _read_step(spark, existing_paths[name], name) if name in existing_paths else None
@@ -237,20 +242,24 @@ def build_warehouse(
         top = df.agg(F.max(key)).collect()[0][0]
         return int(top or 0)
 
-    for step in STEPS:
+    def run_step(step: str) -> None:
         step_path = f"{root}/runs/{run_id}/{step}"
-        if step not in done:
+        if not path_exists(spark, f"{step_path}/_SUCCESS"):
             tagged = _step_plan(step, src, dwh, existing, max_key, as_of, home_country, default_city)
             tagged.write.mode("overwrite").parquet(step_path)
-            stats = spark.read.parquet(step_path).agg(
-                F.count(F.lit(1)).alias("n"), F.count("_error_code").alias("e")
-            ).collect()[0]
-            rec = (step, step_path, int(stats["n"] - stats["e"]), int(stats["e"]))
-            _append_record(spark, steps_path, _STEP_SCHEMA, rec)
-            done[step] = dict(zip(["step", "path", "rows_inserted", "errors_logged"], rec))
-        paths[step] = existing_paths.get(step, []) + [step_path]
-        dwh[step] = _read_step(spark, paths[step], step)
-        summary.append((f"dwh.{step}", done[step]["rows_inserted"], done[step]["errors_logged"]))
+
+    for wave in WAVES:
+        run_together({step: (lambda step=step: run_step(step)) for step in wave})
+        for step in wave:
+            paths[step] = existing_paths.get(step, []) + [f"{root}/runs/{run_id}/{step}"]
+            dwh[step] = _read_step(spark, paths[step], step)
+
+    stats = reduce(
+        DataFrame.unionByName,
+        [spark.read.parquet(f"{root}/runs/{run_id}/{s}").select(F.lit(s).alias("step"), "_error_code") for s in STEPS],
+    ).groupBy("step").agg(F.count(F.lit(1)).alias("n"), F.count("_error_code").alias("e"))
+    by_step = {r["step"]: (int(r["n"] - r["e"]), int(r["e"])) for r in stats.collect()}
+    summary = [(f"dwh.{s}", *by_step.get(s, (0, 0))) for s in STEPS]
 
     _write_errors(spark, root, run_id, now, [(s, f"{root}/runs/{run_id}/{s}") for s in STEPS])
     _append_record(

@@ -1,42 +1,55 @@
-"""A folder of versioned Parquet tables with commit records.
+"""A folder of versioned Parquet tables with a commit log.
 
 Parquet folders cannot be updated in place, and overwriting a folder that a
 plan is still reading fails. Each table version is therefore written to a new
-folder, and a small JSON commit record naming it is appended afterwards; the
-latest record wins. A job that stops between the two leaves the previous
-version current, which stands in for a transaction. Commit records are tiny
-(one row per version) and are the only thing read back to the driver.
+folder, and a small JSON commit record naming it is appended to the store's
+log afterwards; the latest record of a table wins. A job that stops between
+the two leaves the previous version current, which stands in for a
+transaction. Several tables can be committed in one record file. Commit
+records are tiny and are the only thing read back to the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+_LOG_SCHEMA = "name string, seq long, path string, committed_at string"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through Spark's own file listing."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+        return True
+    except AnalysisException:
+        return False
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log = f"{self.root}/_commits"
 
-    def _records(self, name: str) -> DataFrame | None:
+    def current_paths(self) -> dict[str, str]:
+        """Current folder of every committed table, from one read of the log."""
         try:
-            return self.spark.read.schema("seq long, path string, committed_at string").json(
-                f"{self.root}/{name}/_commits"
-            )
+            rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log).collect()
         except AnalysisException:
-            return None
+            return {}
+        latest: dict[str, tuple[int, str]] = {}
+        for r in rows:
+            if r["name"] not in latest or r["seq"] > latest[r["name"]][0]:
+                latest[r["name"]] = (r["seq"], r["path"])
+        return {name: path for name, (_, path) in latest.items()}
 
     def current_path(self, name: str) -> str | None:
-        records = self._records(name)
-        if records is None:
-            return None
-        latest = records.orderBy(F.col("seq").desc()).limit(1).collect()
-        return latest[0]["path"] if latest else None
+        return self.current_paths().get(name)
 
     def read(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
@@ -45,17 +58,17 @@ class TableStore:
     def new_version_path(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
+    def commit_many(self, paths: dict[str, str]) -> None:
+        """Make already written folders the current versions of their tables, in one record file."""
+        if not paths:
+            return
+        seq = time.time_ns()
+        stamp = dt.datetime.now(dt.timezone.utc).isoformat()
+        rows = [(name, seq, path, stamp) for name, path in paths.items()]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+
     def commit(self, name: str, path: str) -> DataFrame:
-        """Make an already written folder the current version of `name`."""
-        records = self._records(name)
-        seq = 0
-        if records is not None:
-            top = records.agg(F.max("seq")).collect()[0][0]
-            seq = 0 if top is None else top + 1
-        record = self.spark.createDataFrame(
-            [(seq, path, dt.datetime.now(dt.timezone.utc).isoformat())], "seq long, path string, committed_at string"
-        )
-        record.coalesce(1).write.mode("append").json(f"{self.root}/{name}/_commits")
+        self.commit_many({name: path})
         return self.spark.read.parquet(path)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
