@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import os
 import threading
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from cargoscope.sources.tables import read_tables
 
 AS_OF = dt.date(2026, 6, 1)
 NOW = dt.datetime(2026, 6, 1, 0, 0, 0)
-_FORMAT = "v1"
 
 _lock = threading.Lock()
 _built: dict[tuple[str, str], Warehouse] = {}
@@ -42,9 +42,28 @@ def sources(spark: SparkSession, source_dir: str, names: list[str] | None = None
     return read_tables(spark, source_dir, names)
 
 
+def _code_fingerprint() -> str:
+    """A digest of this package's code and SQL, so stored builds are reused only by the code that made them."""
+    digest = hashlib.sha1()
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_fingerprint()
+
+
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the warehouse built from `source_dir` by this code version lives.
+
+    A stopped build is resumed there by the next session; a code change
+    starts a fresh folder.
+    """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/cargoscope/warehouse-{_FORMAT}/{digest}"
+    return f"{work_dir(spark)}/cargoscope/warehouse/{digest}-{CODE_VERSION}"
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -472,5 +491,5 @@ def append_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def startup_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load with quarantine, build the warehouse, then store the six reports; rows stored per output."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    root = f"{work_dir(spark)}/cargoscope/refresh-{_FORMAT}/{digest}"
+    root = f"{work_dir(spark)}/cargoscope/refresh/{digest}-{CODE_VERSION}"
     return refresh.startup_refresh(spark, sources(spark, source_dir), root, AS_OF, NOW)

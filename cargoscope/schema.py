@@ -384,3 +384,21 @@ ACCOUNT_REVISIONS_SCHEMA = T.StructType(
 
 # The account fields a revision carries, in table order.
 ACCOUNT_FIELDS = ["company_name", "contact_name", "email", "phone", "address", "city", "country"]
+
+
+def load_waves(names: list[str] | None = None) -> list[list[str]]:
+    """Tables grouped so that each group's parents are all in earlier groups.
+
+    Tables within one group do not reference each other and can be loaded at
+    the same time; groups keep LOAD_ORDER's order inside.
+    """
+    names = names or LOAD_ORDER
+    level: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        parents = [fk.parent for fk in TABLES[name].foreign_keys if fk.parent != name and fk.parent in names]
+        level[name] = 1 + max((level[p] for p in parents), default=-1)
+    waves: dict[int, list[str]] = {}
+    for name in LOAD_ORDER:
+        if name in names:
+            waves.setdefault(level[name], []).append(name)
+    return [waves[k] for k in sorted(waves)]
