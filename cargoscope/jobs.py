@@ -493,3 +493,22 @@ def startup_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
     root = f"{work_dir(spark)}/cargoscope/refresh/{digest}-{CODE_VERSION}"
     return refresh.startup_refresh(spark, sources(spark, source_dir), root, AS_OF, NOW)
+
+
+# Further reports on the same tables.
+
+
+def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery events that arrived after younger ones, per day and employee, with their delays."""
+    return analytics.late_event_report(sources(spark, source_dir, ["delivery_events"])["delivery_events"])
+
+
+def warehouse_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items on hand per warehouse and day, from inventory store and removal times."""
+    return analytics.warehouse_stock_levels(sources(spark, source_dir, ["warehouse_inventory"])["warehouse_inventory"])
+
+
+def client_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Optimistic revision outcomes per revision source."""
+    src = sources(spark, source_dir, ["client_accounts", "account_revisions"])
+    return mutate.revision_audit(src["client_accounts"], src["account_revisions"])

@@ -9,8 +9,10 @@ to the table once, so a table is scanned once however many changes a key has.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,8 +151,12 @@ def scd2_apply(
     exactly one current row, or naming an unknown geography are skipped.
     Since an unchanged revision equals the state before it, the state a
     revision is compared with is simply the previous eligible revision (or
-    the current row for the first), so change detection is a `lag` over each
-    client's revisions, not a sequential fold.
+    the current row for the first), so change detection needs no sequential
+    fold. The previous row is found by position: rows get gap-free positions
+    in (client, time, revision) order from range-partitioned key assignment,
+    and each row is joined to position - 1. New versions are numbered the same
+    way. Nothing is grouped or windowed by client, so a client with a large
+    share of all revisions is spread over many tasks.
     """
     tracked = ["company_name", "contact_name", "email", "phone", "geography_key"]
     current = dim.filter(F.col("is_current"))
@@ -177,20 +183,27 @@ def scd2_apply(
             *tracked,
         )
     )
-    w = Window.partitionBy("client_id").orderBy(F.col("changed_at").asc_nulls_first(), F.col("revision_id").asc_nulls_first())
-    changed = None
-    for c in tracked:
-        diff = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        changed = diff if changed is None else changed | diff
-    flagged = seq.withColumn("_changed", F.col("revision_id").isNotNull() & changed)
-    changes = flagged.filter(F.col("_changed")).select("client_id", "changed_at", "revision_id", *tracked)
-    wc = Window.partitionBy("client_id").orderBy("changed_at", "revision_id")
-    changes = changes.withColumn("_n", F.row_number().over(wc)).withColumn(
-        "_next", F.lead(F.to_date("changed_at")).over(wc)
+    positioned = assign_surrogate_keys(seq, ["client_id", "changed_at", "revision_id"], "_seq")
+    prev = positioned.select((F.col("_seq") + 1).alias("_seq"), *[F.col(c).alias(f"_prev_{c}") for c in tracked])
+    with_prev = positioned.join(prev, "_seq", "left")
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in tracked])
+    changes = with_prev.filter(F.col("revision_id").isNotNull() & changed).select(
+        "client_id", "changed_at", "revision_id", *tracked
     )
-    first_change = changes.filter(F.col("_n") == 1).select("client_id", F.to_date("changed_at").alias("_close"))
     top = dim.agg(F.max("client_key")).collect()[0][0] or 0
     opened = assign_surrogate_keys(changes, ["client_id", "changed_at", "revision_id"], "client_key", start=int(top))
+    first_key = opened.groupBy("client_id").agg(
+        F.min("client_key").alias("_first"), F.min_by(F.to_date("changed_at"), F.col("client_key")).alias("_close")
+    )
+    following = opened.select((F.col("client_key") - 1).alias("client_key"), F.col("client_id").alias("_next_client"),
+                              F.to_date("changed_at").alias("_next_day"))
+    opened = (
+        opened.join(first_key, "client_id")
+        .join(following, "client_key", "left")
+        .withColumn("_n", F.col("client_key") - F.col("_first") + 1)
+        .withColumn("_next", F.when(F.col("_next_client") == F.col("client_id"), F.col("_next_day")))
+    )
+    first_change = first_key.select("client_id", "_close")
     base_version = base.select("client_id", F.col("scd_version").alias("_v0"))
     new_rows = opened.join(base_version, "client_id").select(
         "client_key",
@@ -289,3 +302,17 @@ def delete_restrict_blockers(tables: dict[str, DataFrame], client_ids: DataFrame
         "client_id", F.lit("invoices").alias("blocking_table"), F.col("invoice_id").alias("blocking_id")
     )
     return ships.unionByName(invs)
+
+
+def revision_audit(clients: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Outcomes of optimistic revisions per source: applied, stale, ahead of the stored version, unknown client."""
+    outcomes = optimistic_outcomes(clients, revisions)
+    j = outcomes.join(revisions.select("revision_id", "source", "expected_version"), "revision_id")
+    conflict = F.col("outcome") == "conflict"
+    return j.groupBy("source").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count_if(F.col("outcome") == "applied").alias("applied"),
+        F.count_if(conflict & (F.col("expected_version") < F.col("version_before"))).alias("stale"),
+        F.count_if(conflict & ~(F.col("expected_version") < F.col("version_before"))).alias("ahead"),
+        F.count_if(F.col("outcome") == "unknown_client").alias("unknown_client"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.dates import date_key
+from cargoscope.session import cut_lineage
 
 AS_OF = dt.date(2026, 6, 1)
 
@@ -367,3 +368,59 @@ def client_frequency_history(facts: DataFrame, dim_client: DataFrame, history: D
         F.col("prev_shipments").cast("bigint").alias("prev_shipments"),
         (F.col("_total") - F.col("prev_shipments")).cast("bigint").alias("change"),
     )
+
+
+def late_event_report(events: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Events that arrived after a younger event, per day of occurrence and employee.
+
+    Arrival order is event_id order. An event is late when its occurred_at is
+    before the latest occurred_at among events that arrived earlier; its delay
+    is the difference. The running maximum in arrival order is computed in
+    parallel: events are range-partitioned by event_id, each range takes the
+    maximum of all earlier ranges (a small aggregate, one row per range) and
+    adds its own running maximum, so no step orders the whole table in one
+    task. Repeated event rows count once.
+    """
+    spark = events.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ev = events.dropDuplicates(["event_id"]).select("event_id", "employee_id", "occurred_at")
+    ranged = cut_lineage(ev.repartitionByRange(n, "event_id").withColumn("_range", F.spark_partition_id()))
+    per_range = ranged.groupBy("_range").agg(F.max("occurred_at").alias("_range_max"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select("_range", F.max("_range_max").over(before).alias("_carried"))
+    inside = Window.partitionBy("_range").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.max("occurred_at").over(inside), F.col("_carried"))
+    j = ranged.join(F.broadcast(carried), "_range").withColumn("_prior", prior)
+    late = j.filter(F.col("occurred_at") < F.col("_prior")).withColumn(
+        "_delay_h", F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.col("_prior")) / F.lit(3.6e9)
+    )
+    return late.groupBy(F.to_date("occurred_at").alias("day"), "employee_id").agg(
+        F.count(F.lit(1)).alias("late_events"),
+        F.avg("_delay_h").alias("avg_delay_hours"),
+        F.max("_delay_h").alias("max_delay_hours"),
+    )
+
+
+def warehouse_stock_levels(inventory: DataFrame) -> DataFrame:
+    """Items on hand per warehouse at the end of each day on which stock changed.
+
+    Each inventory row adds one item on the day it was stored and removes it
+    on the day it was removed; a row removed before it was stored never
+    counts. Daily changes are summed per warehouse first, so the running
+    total runs over at most one row per warehouse and day.
+    """
+    valid = inventory.filter(F.col("removed_at").isNull() | (F.col("removed_at") >= F.col("stored_at")))
+    moves = valid.select("warehouse_id", F.to_date("stored_at").alias("day"), F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
+        valid.filter(F.col("removed_at").isNotNull()).select(
+            "warehouse_id", F.to_date("removed_at").alias("day"), F.lit(0).alias("_in"), F.lit(1).alias("_out")
+        )
+    )
+    daily = moves.groupBy("warehouse_id", "day").agg(F.sum("_in").alias("received"), F.sum("_out").alias("removed"))
+    w = Window.partitionBy("warehouse_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "warehouse_id",
+        "day",
+        F.col("received").cast("bigint").alias("received"),
+        F.col("removed").cast("bigint").alias("removed"),
+        F.sum(F.col("received") - F.col("removed")).over(w).cast("bigint").alias("on_hand"),
+    )
