@@ -28,7 +28,7 @@ from cargoscope.session import scratch_path, work_dir
 from cargoscope.sources import csv as csv_io
 from cargoscope.sources import export
 from cargoscope.sources import tables as tables_mod
-from cargoscope.sources.store import TableStore
+from cargoscope.sources.store import TableStore, path_exists
 from cargoscope.sources.tables import read_tables
 
 AS_OF = dt.date(2026, 6, 1)
@@ -376,14 +376,25 @@ def apply_client_revisions_optimistic(spark: SparkSession, source_dir: str) -> D
 
 
 def _client_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = dwh(spark, source_dir)
-    revisions = sources(spark, source_dir, ["account_revisions"])["account_revisions"]
-    return mutate.scd2_apply(tables["dim_client"], revisions, tables["dim_geography"])
+    """The client dimension with revisions applied as type 2 history, stored beside the warehouse run.
+
+    History depends only on the run's client and geography dimensions and on
+    the revisions, so it is computed once per run and every report reads the
+    stored table; an interrupted write is redone on the next call.
+    """
+    wh = warehouse(spark, source_dir)
+    path = f"{wh.root}/runs/{wh.run_id}/client_history"
+    with _lock:
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            tables = wh.tables()
+            revisions = sources(spark, source_dir, ["account_revisions"])["account_revisions"]
+            mutate.scd2_apply(tables["dim_client"], revisions, tables["dim_geography"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def client_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The client dimension after applying revisions as type 2 history."""
-    return _snapshot(spark, "dim_client", _client_history(spark, source_dir))
+    return _client_history(spark, source_dir)
 
 
 def insert_new_clients(spark: SparkSession, source_dir: str) -> DataFrame:

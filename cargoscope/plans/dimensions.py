@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoscope.operators.keys import assign_surrogate_keys, optional_lookup
 from cargoscope.schema import DEFAULT_CITY, HOME_COUNTRY
+from cargoscope.session import cut_lineage
 
 ERROR_COLUMNS = ["_error_code", "_error_msg", "_source_id", "_error_detail"]
 
@@ -133,14 +134,26 @@ def dim_client(
 
 
 def _key_taken(df: DataFrame, key: str, passed: Column, order: list[str], existing: DataFrame | None, existing_key: str) -> DataFrame:
-    """Flag `_dup` on rows whose key is already taken by an earlier passing row or a stored row."""
-    w = Window.partitionBy(key).orderBy(F.when(passed, 0).otherwise(1), *order)
-    out = df.withColumn("_dup", passed & (F.sum(F.when(passed, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, -1)) > 0))
+    """Flag `_dup` on passing rows whose key is already taken by an earlier passing row or a stored row.
+
+    "Earlier" is `order` order, ties broken by a row id fixed once by a
+    lineage cut. The first passing row of each key comes from a `min`
+    aggregate, which is combined map-side, and is joined back; so a key
+    shared by a large share of the rows is never sorted in one task.
+    """
+    rows = cut_lineage(df.withColumn("_passed", passed).withColumn("_rid", F.monotonically_increasing_id()))
+    first = (
+        rows.filter(F.col("_passed"))
+        .groupBy(F.col(key).alias("_first_key"))
+        .agg(F.min(F.struct(*[F.col(c) for c in order], F.col("_rid"))).alias("_first"))
+    )
+    out = rows.join(first, rows[key].eqNullSafe(first["_first_key"]), "left")
+    out = out.withColumn("_dup", F.col("_passed") & (F.col("_first._rid") != F.col("_rid"))).drop("_first_key", "_first", "_rid")
     if existing is not None:
         taken = existing.select(F.col(existing_key).alias("_taken_key")).distinct().withColumn("_taken", F.lit(True))
         out = out.join(taken, out[key] == taken["_taken_key"], "left").drop("_taken_key")
-        out = out.withColumn("_dup", F.col("_dup") | (passed & F.coalesce(F.col("_taken"), F.lit(False)))).drop("_taken")
-    return out
+        out = out.withColumn("_dup", F.col("_dup") | (F.col("_passed") & F.coalesce(F.col("_taken"), F.lit(False)))).drop("_taken")
+    return out.drop("_passed")
 
 
 def dim_warehouse(warehouses: DataFrame, geography: DataFrame, existing: DataFrame | None = None) -> DataFrame:

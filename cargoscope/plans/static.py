@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.functions.dates import date_key
-from cargoscope.operators.keys import insert_if_absent
 from cargoscope.plans.concurrent import run_together
 from cargoscope.schema import EMPLOYEE_ROLES, INVOICE_STATUSES, SHIPMENT_STATUSES, VEHICLE_TYPES
 from cargoscope.sources.store import TableStore
@@ -100,7 +99,12 @@ def seed_static_lookups(spark: SparkSession, store: TableStore) -> DataFrame:
     """
     current = store.current_paths()
     existing = {n: spark.read.parquet(current[n]) for n in STATIC_LOOKUPS if n in current}
-    fresh = {n: insert_if_absent(existing.get(n), rows, NATURAL_KEYS[n]) for n, rows in static_lookup_rows(spark).items()}
+    # The fixed rows are distinct by construction, so only the anti-join against
+    # stored rows is needed, not a de-duplicating shuffle.
+    fresh = {
+        n: rows if n not in existing else rows.join(existing[n].select(*NATURAL_KEYS[n]), NATURAL_KEYS[n], "left_anti")
+        for n, rows in static_lookup_rows(spark).items()
+    }
     tally = reduce(
         DataFrame.unionByName,
         [fresh[n].select(F.lit(n).alias("t"), F.lit(1).alias("new"), F.lit(0).alias("old")) for n in STATIC_LOOKUPS]
