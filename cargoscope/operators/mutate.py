@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from cargoscope.operators import folds
 from cargoscope.operators.keys import assign_surrogate_keys, optional_lookup
 from cargoscope.schema import ACCOUNT_FIELDS, DEFAULT_CITY, TABLES
+from cargoscope.session import cut_lineage
 
 
 def versioned_update(
@@ -69,22 +70,80 @@ _OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def optimistic_outcomes(clients: DataFrame, revisions: DataFrame) -> DataFrame:
+def optimistic_outcomes(clients: DataFrame, revisions: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per revision: applied, conflict or unknown_client, with versions before and after.
 
     A revision applies when its expected version equals the client's stored
     version at that point (the largest version among its rows, raised by one
-    per applied revision). The dependency is sequential per client, so
-    revisions are range-partitioned by client, sorted, and folded in one
-    streaming pass per partition.
+    per applied revision). The dependency is sequential per client, yet no
+    client is folded in one task: revisions are range-partitioned and sorted
+    by (client, changed_at, revision_id), so a client with many revisions
+    spans several partitions. Only clients crossing a partition boundary (at
+    most one per boundary) need their version carried across: the run of such
+    a client in each partition is summarised by its transfer map (entering to
+    leaving version), maps are composed pairwise up a tree of partition
+    blocks and walked back down, giving the version each run starts from.
+    Those starting versions (at most one per partition) are passed to the
+    fold, which then runs in every partition independently.
     """
+    spark = revisions.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = clients.groupBy("client_id").agg(F.max("version").alias("_stored"))
     r = revisions.join(stored, "client_id", "left").select(
         "client_id", "revision_id", "expected_version", "changed_at", "_stored"
     )
-    n = int(revisions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = r.repartition(n, "client_id").sortWithinPartitions("client_id", "changed_at", "revision_id")
-    return ordered.mapInPandas(folds.optimistic_fold, _OUTCOME_SCHEMA)
+    order = [F.col(c).asc_nulls_first() for c in ("client_id", "changed_at", "revision_id")]
+    ordered = cut_lineage(r.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id()))
+    spans = (
+        ordered.filter(F.col("_stored").isNotNull())
+        .groupBy("client_id")
+        .agg(F.min("_range").alias("_first"), F.max("_range").alias("_last"), F.max("_stored").alias("_stored"))
+        .filter(F.col("_last") > F.col("_first"))
+    )
+    entering = _entering_versions(ordered, cut_lineage(spans))
+    return ordered.mapInPandas(folds.optimistic_fold(entering), _OUTCOME_SCHEMA)
+
+
+def _entering_versions(ordered: DataFrame, spans: DataFrame) -> dict[tuple[int, int], int]:
+    """(client, partition) -> version at the start of that run, for runs continuing from an earlier partition."""
+    widest = spans.agg(F.max(F.col("_last") - F.col("_first"))).collect()[0][0]
+    if not widest:
+        return {}
+    maps = ordered.mapInPandas(folds.edge_transfer_maps, "client_id long, _range int, v_in long, v_out long")
+    block = spans.select("client_id", "_first")
+    levels = [
+        cut_lineage(maps.join(block, "client_id").select("client_id", (F.col("_range") - F.col("_first")).cast("long").alias("_b"), "v_in", "v_out"))
+    ]
+    depth = int(widest).bit_length()
+    for _ in range(depth):
+        prev = levels[-1]
+        left = prev.filter(F.col("_b") % 2 == 0).select("client_id", F.shiftright("_b", 1).alias("_b"), "v_in", F.col("v_out").alias("_mid"))
+        right = prev.filter(F.col("_b") % 2 == 1).select(
+            "client_id", F.shiftright("_b", 1).alias("_b"), F.col("v_in").alias("_mid"), F.col("v_out").alias("_out")
+        )
+        through = left.join(right, ["client_id", "_b", "_mid"], "left").select(
+            "client_id", "_b", "v_in", F.coalesce("_out", "_mid").alias("v_out")
+        )
+        right_only = right.join(left.select("client_id", "_b", F.col("v_in").alias("_mid")), ["client_id", "_b", "_mid"], "left_anti").select(
+            "client_id", "_b", F.col("_mid").alias("v_in"), F.col("_out").alias("v_out")
+        )
+        levels.append(cut_lineage(through.unionByName(right_only)))
+    cur = spans.select("client_id", F.lit(0).cast("long").alias("_b"), F.col("_stored").cast("long").alias("_v"),
+                       "_first", (F.col("_last") - F.col("_first")).cast("long").alias("_width"))
+    for level in range(depth, 0, -1):
+        below = levels[level - 1].select("client_id", F.col("_b").alias("_lb"), F.col("v_in").alias("_v"), F.col("v_out").alias("_to"))
+        to_left = cur.withColumn("_b", F.col("_b") * 2)
+        to_right = (
+            cur.filter(F.shiftleft(F.col("_b") * 2 + 1, level - 1) <= F.col("_width"))
+            .withColumn("_lb", F.col("_b") * 2)
+            .join(below, ["client_id", "_lb", "_v"], "left")
+            .select("client_id", (F.col("_lb") + 1).alias("_b"), F.coalesce("_to", "_v").alias("_v"), "_first", "_width")
+        )
+        cur = cut_lineage(to_left.unionByName(to_right))
+    return {
+        (int(r["client_id"]), int(r["_first"] + r["_b"])): int(r["_v"])
+        for r in cur.filter(F.col("_b") > 0).collect()
+    }
 
 
 def optimistic_update(

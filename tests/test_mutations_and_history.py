@@ -1,6 +1,7 @@
 """Batch changes and client history against sequential reference implementations in Python."""
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -50,6 +51,47 @@ def test_optimistic_outcomes_match_sequential_fold(spark, folder):
             assert final[cid] == v
 
 
+def _fold_reference(clients, revisions):
+    stored = {}
+    for cid, v in clients:
+        stored[cid] = max(stored.get(cid, v), v)
+    out = {}
+    for rid, cid, e, _ in sorted(revisions, key=lambda r: (r[1], r[3], r[0])):
+        v = stored.get(cid)
+        if v is None:
+            out[rid] = ("unknown_client", None, None)
+        elif e == v:
+            stored[cid] = v + 1
+            out[rid] = ("applied", v, v + 1)
+        else:
+            out[rid] = ("conflict", v, v)
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8, 37, 128])
+def test_optimistic_fold_carries_hot_client_across_partitions(spark, partitions):
+    # Made-up revisions: client 1 holds most of them, so with many partitions
+    # its run crosses many partition boundaries; client 9 is unknown.
+    rnd = random.Random(7)
+    clients = [(1, 3), (1, 5), (2, 1), (3, 2)]
+    revisions, rid, t0 = [], 0, dt.datetime(2026, 1, 1)
+    for cid, count in [(1, 300), (2, 40), (3, 5), (9, 4)]:
+        v = {1: 5, 2: 1, 3: 2}.get(cid, 1)
+        for i in range(count):
+            rid += 1
+            e = rnd.choice([v, v, v + 1, v - 1, None]) if rnd.random() < 0.9 else rnd.randint(0, 400)
+            revisions.append((rid, cid, e, t0 + dt.timedelta(minutes=i * 10 + rnd.randint(0, 12))))
+            if e == v:
+                v += 1
+    cdf = spark.createDataFrame(clients, "client_id long, version int")
+    rdf = spark.createDataFrame(revisions, "revision_id long, client_id long, expected_version int, changed_at timestamp_ntz")
+    expected = _fold_reference(clients, revisions)
+    got = mutate.optimistic_outcomes(cdf, rdf, partitions).collect()
+    assert len(got) == len(revisions)
+    assert {r["revision_id"]: (r["outcome"], r["version_before"], r["version_after"]) for r in got} == expected
+    assert sum(1 for o in expected.values() if o[0] == "applied") > 100
+
+
 def test_versioned_update_applies_every_revision_in_order(spark):
     accounts = spark.createDataFrame(
         [(1, "A", None, "a@x", None, None, None, "KZ", NOW, None, 3), (1, "A", None, "a@x", None, None, None, "KZ", NOW, None, 2),
