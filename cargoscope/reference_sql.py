@@ -60,6 +60,8 @@ STANDALONE_PLAN_QUERIES = [
     "dim_status",
     "dim_vehicle_type",
     "dim_employee_role",
+    "warehouse_stock_levels",
+    "late_event_report",
 ]
 OPERATOR_QUERIES = [
     "shipment_totals",
