@@ -364,7 +364,12 @@ def delete_restrict_blockers(tables: dict[str, DataFrame], client_ids: DataFrame
 
 
 def revision_audit(clients: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Outcomes of optimistic revisions per source: applied, stale, ahead of the stored version, unknown client."""
+    """Outcomes of optimistic revisions per source.
+
+    Conflicts are split by the version the revision expected: below the
+    stored one (stale), above it (ahead), or none given (missing_version);
+    with applied and unknown_client the counts add up to all revisions.
+    """
     outcomes = optimistic_outcomes(clients, revisions)
     j = outcomes.join(revisions.select("revision_id", "source", "expected_version"), "revision_id")
     conflict = F.col("outcome") == "conflict"
@@ -372,6 +377,7 @@ def revision_audit(clients: DataFrame, revisions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("revisions"),
         F.count_if(F.col("outcome") == "applied").alias("applied"),
         F.count_if(conflict & (F.col("expected_version") < F.col("version_before"))).alias("stale"),
-        F.count_if(conflict & ~(F.col("expected_version") < F.col("version_before"))).alias("ahead"),
+        F.count_if(conflict & (F.col("expected_version") > F.col("version_before"))).alias("ahead"),
+        F.count_if(conflict & F.col("expected_version").isNull()).alias("missing_version"),
         F.count_if(F.col("outcome") == "unknown_client").alias("unknown_client"),
     )

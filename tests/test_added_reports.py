@@ -48,9 +48,27 @@ def test_stock_levels_match_daily_replay(spark, src):
     assert got == expected
 
 
-def test_revision_audit_adds_up(spark, src):
-    got = {r["source"]: r for r in revision_audit(src["client_accounts"], src["account_revisions"]).collect()}
-    per_source = Counter(r["source"] for r in src["account_revisions"].collect())
-    assert {s: r["revisions"] for s, r in got.items()} == dict(per_source)
-    for r in got.values():
-        assert r["applied"] + r["stale"] + r["ahead"] + r["unknown_client"] == r["revisions"]
+def test_revision_audit_matches_sequential_fold(spark, src):
+    stored = {}
+    for a in src["client_accounts"].collect():
+        stored[a["client_id"]] = max(stored.get(a["client_id"], a["version"]), a["version"])
+    revisions = sorted(src["account_revisions"].collect(), key=lambda r: (r["client_id"], r["changed_at"], r["revision_id"]))
+    expected = defaultdict(Counter)
+    for r in revisions:
+        tally = expected[r["source"]]
+        tally["revisions"] += 1
+        v = stored.get(r["client_id"])
+        if v is None:
+            tally["unknown_client"] += 1
+        elif r["expected_version"] == v:
+            stored[r["client_id"]] = v + 1
+            tally["applied"] += 1
+        elif r["expected_version"] is None:
+            tally["missing_version"] += 1
+        else:
+            tally["stale" if r["expected_version"] < v else "ahead"] += 1
+    got = {r["source"]: r.asDict() for r in revision_audit(src["client_accounts"], src["account_revisions"]).collect()}
+    assert set(got) == set(expected)
+    for source, tally in expected.items():
+        for column in ["revisions", "applied", "stale", "ahead", "missing_version", "unknown_client"]:
+            assert got[source][column] == tally[column], (source, column)
