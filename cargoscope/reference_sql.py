@@ -5,6 +5,9 @@ and states what the job of the same name returns, independently of the
 Spark plan (reports with a fan-out join are written as that join). Queries
 over the warehouse share `plans/sql/warehouse_rows.sql`, which states the
 rows the warehouse build accepts; their own file continues its WITH clause.
+Jobs over optimistic revision outcomes likewise continue
+`operators/sql/revision_walk.sql`, a recursive query walking each client's
+revisions in order.
 Tests run both sides on the same tables and compare the results.
 """
 
@@ -78,6 +81,12 @@ OPERATOR_QUERIES = [
     "delete_old_clients_restricted",
     "csv_round_trip",
 ]
+# Jobs over the optimistic revision outcomes; `operators/sql/revision_walk.sql`
+# states the sequential fold as a recursive query and their files continue it.
+REVISION_QUERIES = [
+    "apply_client_revisions_optimistic",
+    "client_revision_audit",
+]
 
 
 def reference_sql() -> dict[str, str]:
@@ -91,4 +100,7 @@ def reference_sql() -> dict[str, str]:
         out[name] = (_PLANS / f"{name}.sql").read_text()
     for name in OPERATOR_QUERIES:
         out[name] = (_OPERATORS / f"{name}.sql").read_text()
+    walk = (_OPERATORS / "revision_walk.sql").read_text()
+    for name in REVISION_QUERIES:
+        out[name] = walk.rstrip() + "\n" + (_OPERATORS / f"{name}.sql").read_text()
     return out
