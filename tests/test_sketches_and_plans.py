@@ -1,10 +1,14 @@
 """Approximate aggregates within their stated error, and plan shapes that hold at scale."""
 
 import contextlib
+import inspect
 import io
 import math
 from collections import defaultdict
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
 from cargoscope import jobs
 from cargoscope.plans import analytics
 
@@ -76,3 +80,53 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert schemas
     for line in schemas:
         assert "notes" not in line and "location" not in line and "email" not in line
+
+
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _fed_by_aggregate(node) -> bool:
+    """Whether every path from `node` down to a leaf passes through an aggregate."""
+    if "Aggregate" in node.nodeName():
+        return True
+    kids = _children(node)
+    return bool(kids) and all(_fed_by_aggregate(k) for k in kids)
+
+
+def _global_windows_over_rows(df) -> list[str]:
+    """Windows without a partition key whose input is not an aggregate (they would run in one task)."""
+    found = []
+
+    def walk(node):
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            if not all(_fed_by_aggregate(k) for k in _children(node)):
+                found.append(node.toString()[:200])
+        for k in _children(node):
+            walk(k)
+
+    walk(df._jdf.queryExecution().sparkPlan())
+    return found
+
+
+def test_the_window_check_sees_a_global_window_over_rows(spark):
+    df = spark.range(100).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert _global_windows_over_rows(df)
+
+
+def test_no_job_runs_a_global_window_over_table_rows(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    names = [
+        n
+        for n, f in vars(jobs).items()
+        if inspect.isfunction(f)
+        and f.__module__ == jobs.__name__
+        and not n.startswith("_")
+        and list(inspect.signature(f).parameters) == ["spark", "source_dir"]
+    ]
+    assert len(names) > 60
+    for name in names:
+        df = getattr(jobs, name)(spark, folder)
+        if isinstance(df, DataFrame):
+            assert _global_windows_over_rows(df) == [], name
