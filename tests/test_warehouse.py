@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from cargoscope import jobs
 from cargoscope.plans import warehouse as W
 from cargoscope.sources.tables import read_tables
 
@@ -98,3 +99,47 @@ def test_empty_static_lookup_fails_before_any_change(spark, src, scratch):
     store.write("dim_status", empty)
     with pytest.raises(RuntimeError):
         W.load_static_lookups(store)
+
+
+# (child table, column, parent table, parent key): every non-NULL reference in the built warehouse.
+WAREHOUSE_REFERENCES = [
+    ("dim_client", "geography_key", "dim_geography", "geography_key"),
+    ("dim_warehouse", "geography_key", "dim_geography", "geography_key"),
+    ("dim_vehicle", "vehicle_type_key", "dim_vehicle_type", "vehicle_type_key"),
+    ("dim_employee", "role_key", "dim_employee_role", "role_key"),
+    ("dim_route", "origin_geography_key", "dim_geography", "geography_key"),
+    ("dim_route", "dest_geography_key", "dim_geography", "geography_key"),
+    ("fact_shipments", "client_key", "dim_client", "client_key"),
+    ("fact_shipments", "vehicle_key", "dim_vehicle", "vehicle_key"),
+    ("fact_shipments", "route_key", "dim_route", "route_key"),
+    ("fact_shipments", "origin_warehouse_key", "dim_warehouse", "warehouse_key"),
+    ("fact_shipments", "dest_warehouse_key", "dim_warehouse", "warehouse_key"),
+    ("fact_shipments", "status_key", "dim_status", "status_key"),
+    ("fact_shipments", "scheduled_date_key", "dim_date", "date_key"),
+    ("fact_shipments", "delivered_date_key", "dim_date", "date_key"),
+    ("fact_invoices", "client_key", "dim_client", "client_key"),
+    ("fact_invoices", "status_key", "dim_status", "status_key"),
+    ("fact_invoices", "issued_date_key", "dim_date", "date_key"),
+    ("fact_invoices", "due_date_key", "dim_date", "date_key"),
+    ("fact_invoices", "paid_date_key", "dim_date", "date_key"),
+    ("bridge_shipment_employees", "shipment_fact_id", "fact_shipments", "shipment_fact_id"),
+    ("bridge_shipment_employees", "employee_key", "dim_employee", "employee_key"),
+    ("bridge_shipment_employees", "role_key", "dim_employee_role", "role_key"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_built_warehouse_has_unique_keys_and_whole_references(spark, data_dir, folder):
+    tables = jobs.dwh(spark, f"{data_dir}/{folder}")
+    for name in ["dim_geography", "dim_client", "dim_warehouse", "dim_vehicle", "dim_employee", "dim_route",
+                 "fact_shipments", "fact_invoices", "dim_date", "dim_status", "dim_vehicle_type", "dim_employee_role"]:
+        key = tables[name].columns[0]
+        rows = tables[name].select(key).collect()
+        assert all(r[0] is not None for r in rows), name
+        assert len(rows) == len({r[0] for r in rows}), name
+    bridge = tables["bridge_shipment_employees"].select("shipment_fact_id", "employee_key", "role_key").collect()
+    assert len(bridge) == len(set(bridge))
+    for child, column, parent, key in WAREHOUSE_REFERENCES:
+        parents = {r[0] for r in tables[parent].select(key).collect()}
+        dangling = [r[0] for r in tables[child].select(column).collect() if r[0] is not None and r[0] not in parents]
+        assert dangling == [], (child, column, dangling[:5])
