@@ -1,10 +1,12 @@
 """The start-up refresh: load, build the warehouse, then store the six reports.
 
-Steps run in order and each is stored before the next starts. A JSON record
-per finished step makes a rerun after a stop resume at the first unfinished
-step; the warehouse build resumes inside itself the same way. Every step is
-deterministic in its inputs, so a resumed refresh stores what an unbroken one
-would.
+The load and the build run in order, each stored before the next starts;
+the six reports, which depend on nothing but the sources and the built
+warehouse, are written as concurrent jobs. A JSON record per finished step
+makes a rerun after a stop resume at the first unfinished step; the
+warehouse build resumes inside itself the same way. Every step is
+deterministic in its inputs, so a resumed refresh stores what an unbroken
+one would.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from cargoscope.plans import loading, reports
+from cargoscope.plans.concurrent import run_together
 from cargoscope.plans.warehouse import WAREHOUSE_TABLES, build_warehouse, open_warehouse
 
 REPORTS = ["top_clients", "route_performance", "employee_workload", "monthly_revenue", "route_efficiency", "client_segmentation"]
@@ -60,10 +63,16 @@ def startup_refresh(
         wh = build_warehouse(spark, src, f"{root}/warehouse", as_of=as_of, now=now)
         _mark(spark, root, "warehouse")
     dwh = wh.tables()
-    for name in REPORTS:
-        if name not in done:
-            _report(name, src, dwh, as_of).write.mode("overwrite").parquet(f"{root}/reports/{name}")
-            _mark(spark, root, name)
-    counts = [(f"dwh.{t}", dwh[t].count()) for t in WAREHOUSE_TABLES]
-    counts += [(name, spark.read.parquet(f"{root}/reports/{name}").count()) for name in REPORTS]
-    return spark.createDataFrame(counts, "output_name string, row_count bigint")
+    pending = [name for name in REPORTS if name not in done]
+    run_together(
+        {
+            name: (lambda name=name: _report(name, src, dwh, as_of).write.mode("overwrite").parquet(f"{root}/reports/{name}"))
+            for name in pending
+        }
+    )
+    for name in pending:
+        _mark(spark, root, name)
+    outputs = {f"dwh.{t}": dwh[t] for t in WAREHOUSE_TABLES}
+    outputs.update({name: spark.read.parquet(f"{root}/reports/{name}") for name in REPORTS})
+    counts = loading.row_counts(outputs)
+    return spark.createDataFrame([(name, counts[name]) for name in outputs], "output_name string, row_count bigint")

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from cargoscope import jobs
+from cargoscope.plans import refresh, reports
 from cargoscope.plans import warehouse as W
 from cargoscope.sources.tables import read_tables
 
@@ -143,3 +144,16 @@ def test_built_warehouse_has_unique_keys_and_whole_references(spark, data_dir, f
         parents = {r[0] for r in tables[parent].select(key).collect()}
         dangling = [r[0] for r in tables[child].select(column).collect() if r[0] is not None and r[0] not in parents]
         assert dangling == [], (child, column, dangling[:5])
+
+
+def test_startup_refresh_stores_every_output_and_resumes_to_the_same_counts(spark, src, scratch):
+    first = {r["output_name"]: r["row_count"] for r in refresh.startup_refresh(spark, src, scratch, AS_OF, NOW).collect()}
+    wh = W.open_warehouse(spark, f"{scratch}/warehouse")
+    tables = wh.tables()
+    for name in W.WAREHOUSE_TABLES:
+        assert first[f"dwh.{name}"] == tables[name].count(), name
+    assert first["monthly_revenue"] == reports.monthly_revenue(tables, AS_OF).count()
+    assert first["route_performance"] == reports.route_performance(src).count()
+    assert set(first) == {f"dwh.{t}" for t in W.WAREHOUSE_TABLES} | set(refresh.REPORTS)
+    again = {r["output_name"]: r["row_count"] for r in refresh.startup_refresh(spark, src, scratch, AS_OF, NOW).collect()}
+    assert again == first
