@@ -107,3 +107,17 @@ def mix_documents(documents: DataFrame, block_words: int = 64, shards: int = 64)
     return rows.join(taken, "position", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The mix as whole documents: a document comes as often as the mix takes its words, none to twice.
+
+    Where that isn't a whole number, the document's id decides by chance, so
+    that each source's words come near its target. Documents without words are
+    left out. All columns are kept.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), "doc_id"), 11) / F.lit(2.0**53)
+    copies = F.floor(F.max(F.col("taken") / F.col("size")) + chance).cast("int")
+    times = mix_documents(documents).where("taken > 0").groupBy("doc_id").agg(copies.alias("_copies")).where("_copies > 0")
+    repeated = documents.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.select(*documents.columns)

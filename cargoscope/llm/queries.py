@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoscope.llm import decontamination, fingerprints, licenses, mixing, quality, secrets, sharding, simhash
+from cargoscope.llm import decontamination, fingerprints, licenses, mixing, quality, secrets, sharding, simhash, suffix_tree, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +43,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.document_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return suffix_tree.document_scores(_table(spark, folder, "documents"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.document_tokens(_table(spark, folder, "documents"), tokenizer)

@@ -72,3 +72,9 @@ def document_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
         jump_shard(F.col("doc_id"), shards + 1).alias("grown_shard"),
     )
     return shard_rows(rows, "doc_id", shards).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def sharded_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
+    """The documents with their `shard`, laid out so that each written file holds one shard or a few neighbours."""
+    placed = documents.withColumn("shard", jump_shard(F.col("doc_id"), shards))
+    return placed.repartitionByRange("shard", "doc_id")
