@@ -65,7 +65,8 @@ def draw_slots(sources: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
     first = F.col("chunk") * _CHUNK
     last = F.least(first + (_CHUNK - 1), F.col("slots") - 1)
-    slots = chunks.repartition("rank", "chunk").select("rank", "blocks", F.explode(F.sequence(first, last)).alias("slot"))
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a stated number isn't lowered for small rows
+    slots = chunks.repartition(partitions, "rank", "chunk").select("rank", "blocks", F.explode(F.sequence(first, last)).alias("slot"))
     shard = F.pmod(F.xxhash64(F.lit(seed), "rank", "slot"), F.lit(shards)).cast("int")
     return slots.select(shard.alias("shard"), "rank", "slot", permuted(F.col("slot"), F.col("blocks"), F.col("rank")).alias("block"))
 
@@ -103,7 +104,8 @@ def mix_documents(documents: DataFrame, block_words: int = 64, shards: int = 64)
     )
     words = F.least(F.col("end"), (F.col("block") + 1) * block_words) - F.greatest(F.col("start"), F.col("block") * block_words)
     uses = draw_slots(sources, shards).groupBy("rank", "block").agg(F.count("*").alias("uses"))
-    taken = parts.join(uses, ["rank", "block"]).groupBy("position").agg(F.sum(words * F.col("uses")).alias("taken"))
+    # slots are generated from a few rows, by which Spark would take their table for a small one
+    taken = parts.join(uses.hint("merge"), ["rank", "block"]).groupBy("position").agg(F.sum(words * F.col("uses")).alias("taken"))
     return rows.join(taken, "position", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
