@@ -116,10 +116,11 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     Where that isn't a whole number, the document's id decides by chance, so
     that each source's words come near its target. Documents without words are
-    left out. All columns are kept.
+    left out. Rows that share a doc_id (or have none) come equally often. All
+    columns are kept.
     """
     chance = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), "doc_id"), 11) / F.lit(2.0**53)
     copies = F.floor(F.max(F.col("taken") / F.col("size")) + chance).cast("int")
-    times = mix_documents(documents).where("taken > 0").groupBy("doc_id").agg(copies.alias("_copies")).where("_copies > 0")
-    repeated = documents.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(*documents.columns)
+    times = mix_documents(documents).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(copies.alias("_copies")).where("_copies > 0")
+    repeated = documents.join(times, documents["doc_id"].eqNullSafe(times["_id"]))
+    return repeated.select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoscope.llm.common import stored
+from cargoscope.llm.common import one_row_per_key, stored
 from cargoscope.llm.components import connected_components
 
 SHINGLE_WORDS, RADIUS, SEED = 3, 2, 42
@@ -120,16 +120,10 @@ def _shard_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": node[linked], "b": node[least[linked]]}).drop_duplicates()
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Every document's fingerprint and the smallest doc_id it is linked to: doc_id, fingerprint, component_id.
-
-    Documents link if their fingerprints differ in two bits at most; links
-    chain. Equal fingerprints are one node, so copies cost nothing further.
-    Null texts have no words. Repeated rows are returned as often as they come;
-    columns other than doc_id and text are ignored.
-    """
+def _grouped(documents: DataFrame) -> DataFrame:
+    """doc_id, text_hash, fingerprint and component_id of every document."""
     fingerprint = F.pandas_udf(lambda texts: pd.Series([simhash(t) for t in texts], dtype="uint64").astype("int64"), "long")
-    printed = stored(documents.select("doc_id", fingerprint("text").alias("print")), "simhash")
+    printed = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text").alias("print")), "simhash")
     nodes = stored(printed.groupBy("print").agg(F.min("doc_id").alias("node")), "simhash_nodes")
 
     masks = np.array([2**64 - 1 - (0xFF << 8 * i | 0xFF << 8 * j) for i, j in combinations(range(8), 2)], np.uint64).view(np.int64).tolist()
@@ -141,10 +135,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     of_print = nodes.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
-    return printed.join(of_print, "print").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return printed.join(of_print, "print").select("doc_id", "text_hash", digits.alias("fingerprint"), "component_id")
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Every document's fingerprint and the smallest doc_id it is linked to: doc_id, fingerprint, component_id.
+
+    Documents link if their fingerprints differ in two bits at most; links
+    chain. Equal fingerprints are one node, so copies cost nothing further.
+    Null texts have no words. Repeated rows are returned as often as they come;
+    columns other than doc_id and text are ignored. Documents without a doc_id
+    that link to none with one have no component_id.
+    """
+    return _grouped(documents).drop("text_hash")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that have the smallest doc_id of their group, whole and with all columns."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """One document of each group, the one with the smallest doc_id, whole and with all columns.
+
+    Of rows that repeat this doc_id the smallest stays. Rows without a doc_id
+    can't stand for a group and are all kept.
+    """
+    kept = _grouped(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"), "text_hash").distinct()
+    same = (documents["doc_id"] == kept["kept_id"]) & (F.xxhash64(documents["text"]) == kept["text_hash"])
+    return one_row_per_key(documents.join(kept, same, "left_semi"), "doc_id").unionByName(documents.where("doc_id is null"))
