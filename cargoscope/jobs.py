@@ -29,13 +29,13 @@ from cargoscope.sources import csv as csv_io
 from cargoscope.sources import export
 from cargoscope.sources import tables as tables_mod
 from cargoscope.sources.store import TableStore, path_exists
-from cargoscope.sources.tables import read_tables
+from cargoscope.sources.tables import read_tables, readable_tables, source_state
 
 AS_OF = dt.date(2026, 6, 1)
 NOW = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str], Warehouse] = {}
+_built: dict[str, Warehouse] = {}
 
 
 def sources(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
@@ -57,26 +57,24 @@ CODE_VERSION = _code_fingerprint()
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """Where the warehouse built from `source_dir` by this code version lives.
+    """Where the warehouse built from the present files of `source_dir` by this code version lives.
 
-    A stopped build is resumed there by the next session; a code change
-    starts a fresh folder.
+    A stopped build is resumed there by the next session; a change to the
+    source files or the code starts a fresh folder.
     """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/cargoscope/warehouse/{digest}-{CODE_VERSION}"
+    return f"{work_dir(spark)}/cargoscope/warehouse/{digest}-{CODE_VERSION}-{source_state(spark, source_dir)}"
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse built from `source_dir`: reused if this session already has one."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    """The warehouse built from `source_dir`: reused as long as the source files are the same."""
     with _lock:
-        if key not in _built:
-            root = warehouse_root(spark, source_dir)
-            wh = open_warehouse(spark, root)
-            if wh is None:
-                wh = run_build(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW)
-            _built[key] = wh
-        return _built[key]
+        root = warehouse_root(spark, source_dir)
+        wh = _built.get(root)
+        if wh is None or wh.spark is not spark:
+            wh = open_warehouse(spark, root) or run_build(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW)
+            _built[root] = wh
+        return wh
 
 
 def dwh(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -133,7 +131,7 @@ def client_segmentation_corrected(spark: SparkSession, source_dir: str) -> DataF
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full reload of the warehouse (once per session and source folder); rows stored and logged per derived table."""
+    """Full reload of the warehouse (once for each state of the source files); rows stored and logged per derived table."""
     return warehouse(spark, source_dir).summary()
 
 
@@ -324,12 +322,12 @@ def validate_operational_tables(spark: SparkSession, source_dir: str) -> DataFra
 def load_operational_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-or-nothing load of the ten tables into a new store; rows loaded and status per table."""
     store = TableStore(spark, scratch_path(spark, "operational"))
-    return loading.load_tables(spark, sources(spark, source_dir), store)
+    return loading.load_tables(spark, readable_tables(read_tables, spark, source_dir), store)
 
 
 def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row-level load into a new store with a quarantine; counts per table."""
-    return loading.load_with_quarantine(spark, sources(spark, source_dir), scratch_path(spark, "quarantine-load"))
+    return loading.load_with_quarantine(spark, readable_tables(read_tables, spark, source_dir), scratch_path(spark, "quarantine-load"))
 
 
 def key_high_water(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,11 +377,12 @@ def _client_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The client dimension with revisions applied as type 2 history, stored beside the warehouse run.
 
     History depends only on the run's client and geography dimensions and on
-    the revisions, so it is computed once per run and every report reads the
-    stored table; an interrupted write is redone on the next call.
+    the revisions, so it is computed once per run and state of the revision
+    files, and every report reads the stored table; an interrupted write is
+    redone on the next call.
     """
     wh = warehouse(spark, source_dir)
-    path = f"{wh.root}/runs/{wh.run_id}/client_history"
+    path = f"{wh.root}/runs/{wh.run_id}/client_history-{source_state(spark, source_dir, ['account_revisions'])}"
     with _lock:
         if not path_exists(spark, f"{path}/_SUCCESS"):
             tables = wh.tables()
@@ -485,12 +484,6 @@ def strict_client_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def build_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A full reload into a new warehouse folder; one summary row per derived table."""
-    root = scratch_path(spark, "warehouse")
-    return run_build(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW).summary()
-
-
 def append_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """A second build on top of a full one, without clearing; summary of the second run."""
     root = scratch_path(spark, "warehouse")
@@ -503,7 +496,7 @@ def startup_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load with quarantine, build the warehouse, then store the six reports; rows stored per output."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
     root = f"{work_dir(spark)}/cargoscope/refresh/{digest}-{CODE_VERSION}"
-    return refresh.startup_refresh(spark, sources(spark, source_dir), root, AS_OF, NOW)
+    return refresh.startup_refresh(spark, sources(spark, source_dir), root, AS_OF, NOW, source_state(spark, source_dir))
 
 
 # Further reports on the same tables.

@@ -320,10 +320,6 @@ def approx_transit_quantiles_by_route(dwh: dict[str, DataFrame], accuracy: int =
     )
 
 
-def as_of_key(as_of: dt.date) -> Column:
-    return date_key(F.lit(as_of))
-
-
 def client_frequency_history(facts: DataFrame, dim_client: DataFrame, history: DataFrame) -> DataFrame:
     """Shipments per client, month and client version, with the change from the client's previous month.
 

@@ -108,7 +108,7 @@ def dim_client(
         (
             F.col("geography_key").isNull(),
             "P0001",
-            F.format_string("Geography not found: city=%s, country=%s", shown(F.col("_lookup_city")), shown(F.col("country"))),
+            F.format_string("No geography row for city %s in country %s", shown(F.col("_lookup_city")), shown(F.col("country"))),
         ),
         (
             too_long("company_name", 200) | too_long("contact_name", 100) | too_long("email", 150) | too_long("phone", 20),

@@ -141,7 +141,7 @@ def fact_invoices(
         (
             F.col("due_date_key").isNull(),
             "P0001",
-            F.format_string("due_at date %s not found in dim_date", shown(F.col("due_at"))),
+            F.format_string("The calendar has no day for due date %s", shown(F.col("due_at"))),
         ),
     ]
     overdue_days = F.greatest(F.lit(0), days_between(F.lit(as_of), F.col("due_at")))
@@ -207,7 +207,7 @@ def bridge_shipment_employees(
         (
             F.col("shipment_fact_id").isNull(),
             "P0001",
-            F.format_string("fact_shipments row missing for shipment_id %s; it likely failed migration", F.col("shipment_id").cast("string")),
+            F.format_string("Shipment %s has no row in fact_shipments", F.col("shipment_id").cast("string")),
         ),
         (F.col("role_key").isNull(), "P0001", F.format_string('Unknown employee role: "%s"', shown(F.col("role")))),
         (dup, "23505", F.lit("duplicate key value violates unique constraint on bridge_shipment_employees")),

@@ -118,7 +118,7 @@ ERROR_LOG_SCHEMA = T.StructType(
 ERROR_LOG_COLUMNS = [
     "error_id", "run_id", "migrated_at", "source_table", "source_id", "target_table", "error_code", "error_msg", "error_detail",
 ]
-_RUN_SCHEMA = "seq long, run_id string, mode string, now string, status string, tables string, summary string"
+_RUN_SCHEMA = "seq long, run_id string, mode string, now string, status string, tables string, summary string, origin string"
 
 
 @dataclass
@@ -199,12 +199,17 @@ def build_warehouse(
     default_city: str = DEFAULT_CITY,
     full_reload: bool = True,
     now: dt.datetime | None = None,
+    source_state: str = "",
 ) -> Warehouse:
     """Build (or, with full_reload=False, extend) the warehouse from operational tables.
 
     Seeds the static lookups if absent and fails before any change if one is
     empty. Runs the nine steps in dependency waves under one run id; every
     source row is either stored or logged once with its first failure.
+
+    A stopped run under `root` is resumed if it was given the same
+    `source_state` and, when extending, started from the same finished run;
+    otherwise the build starts anew.
     """
     lookup_store = TableStore(spark, f"{root}/lookups")
     seeded = {r["table_name"]: r["row_count"] for r in seed_static_lookups(spark, lookup_store).collect()}
@@ -213,17 +218,18 @@ def build_warehouse(
     mode = "reload" if full_reload else "append"
     runs = _records(spark, f"{root}/_runs", _RUN_SCHEMA)
     finished = {r["run_id"] for r in runs if r["status"] == "done"}
+    base = latest_run(spark, root)
+    origin = f"{source_state}/{base['run_id'] if base and not full_reload else ''}"
     unfinished = sorted(
-        (r for r in runs if r["status"] == "started" and r["run_id"] not in finished and r["mode"] == mode),
+        (r for r in runs if r["status"] == "started" and r["run_id"] not in finished and (r["mode"], r["origin"]) == (mode, origin)),
         key=lambda r: r["seq"],
     )
-    base = latest_run(spark, root)
     if unfinished:
         run_id, now = unfinished[-1]["run_id"], dt.datetime.fromisoformat(unfinished[-1]["now"])
     else:
         run_id = str(uuid.uuid4())
         now = now or dt.datetime.now().replace(microsecond=0)
-        _append_record(spark, f"{root}/_runs", _RUN_SCHEMA, (len(runs), run_id, mode, now.isoformat(), "started", "{}", "[]"))
+        _append_record(spark, f"{root}/_runs", _RUN_SCHEMA, (len(runs), run_id, mode, now.isoformat(), "started", "{}", "[]", origin))
 
     existing_paths: dict[str, list[str]] = {}
     if not full_reload and base is not None:
@@ -266,7 +272,7 @@ def build_warehouse(
         spark,
         f"{root}/_runs",
         _RUN_SCHEMA,
-        (len(runs) + 1, run_id, mode, now.isoformat(), "done", json.dumps(paths), json.dumps(summary)),
+        (len(runs) + 1, run_id, mode, now.isoformat(), "done", json.dumps(paths), json.dumps(summary), origin),
     )
     return Warehouse(spark, root, run_id, paths, lookups, summary)
 
@@ -336,7 +342,3 @@ def errors_by_run(log: DataFrame, run_id: str, target_table: str | None = None)
     if target_table is not None:
         rows = rows.filter(F.col("target_table") == target_table)
     return rows.groupBy("target_table", "error_code").agg(F.count(F.lit(1)).alias("error_count"))
-
-
-def static_lookup_names() -> list[str]:
-    return list(STATIC_LOOKUPS)

@@ -22,7 +22,6 @@ _OPERATORS = _HERE / "operators" / "sql"
 WAREHOUSE_QUERIES = [
     "monthly_revenue",
     "route_efficiency",
-    "client_segmentation",
     "client_segmentation_corrected",
     "on_time_delivery",
     "transit_by_route",
@@ -55,10 +54,7 @@ WAREHOUSE_QUERIES = [
     "strict_client_lookup",
 ]
 STANDALONE_PLAN_QUERIES = [
-    "top_clients",
     "top_clients_corrected",
-    "route_performance",
-    "employee_workload",
     "dim_date",
     "dim_status",
     "dim_vehicle_type",

@@ -3,37 +3,32 @@
 Everything the library stores on its own account (warehouse snapshots, lineage
 cuts, stream checkpoints) lives under the session's ``spark.checkpoint.dir``,
 which on a cluster names shared storage that survives the loss of an executor.
-Only when a session has no such setting (a test or a laptop) does the library
-pick a fresh local folder and register it as the checkpoint directory.
+On a cluster a
+session without that setting is refused; a local session, whose executors all
+share its machine, gets a fresh local folder.
 """
 
 from __future__ import annotations
 
-import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 _CONF = "spark.checkpoint.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for this session's own data, from spark.checkpoint.dir."""
-    configured = spark.conf.get(_CONF, None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            configured = current
-        else:
-            configured = tempfile.mkdtemp(prefix="cargoscope-")
-            log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
-            spark.conf.set(_CONF, configured)
+    folder = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CONF} to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="cargoscope-")
+        spark.conf.set(_CONF, folder)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
@@ -49,9 +44,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write a DataFrame as Parquet and return a DataFrame reading it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

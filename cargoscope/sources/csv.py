@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: Files may leave the fraction of a second out.
+_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 _NULL_SENTINEL = "\u0000"
 
 
@@ -58,8 +60,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             nullValue=_NULL_SENTINEL,
-            timestampNTZFormat=TIMESTAMP_FORMAT,
-            timestampFormat=TIMESTAMP_FORMAT,
+            timestampNTZFormat=_READ_FORMAT,
+            timestampFormat=_READ_FORMAT,
             dateFormat="yyyy-MM-dd",
         )
         .csv(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.plans.concurrent import run_together
-from cargoscope.sources.csv import csv_sink
+from cargoscope.sources.csv import csv_scan, csv_sink
 
 
 def export_warehouse(spark: SparkSession, tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> DataFrame:
@@ -33,7 +33,7 @@ def export_warehouse(spark: SparkSession, tables: dict[str, DataFrame], path: st
     def read_back(name: str) -> DataFrame:
         if fmt == "parquet":
             return spark.read.parquet(targets[name])
-        return spark.read.option("header", True).option("multiLine", True).schema(tables[name].schema).csv(targets[name])
+        return csv_scan(spark, targets[name], tables[name].schema)
 
     run_together({name: (lambda name=name: write(name)) for name in tables})
     written = reduce(DataFrame.unionByName, [read_back(name).select(F.lit(name).alias("table_name")) for name in tables])

@@ -1,13 +1,20 @@
-"""Reading and writing the operational tables as Parquet with declared schemas."""
+"""Reading the operational tables with declared schemas, and telling whether their files changed."""
 
 from __future__ import annotations
 
+import hashlib
+import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cargoscope.schema import ACCOUNT_REVISIONS_SCHEMA, LOAD_ORDER, TABLES
+from cargoscope.sources.csv import csv_scan
+
+log = logging.getLogger(__name__)
 
 
 def table_path(base_path: str, name: str) -> str:
@@ -25,9 +32,28 @@ def read_tables(spark: SparkSession, base_path: str, names: list[str] | None = N
     return {name: read_table(spark, base_path, name) for name in (names or LOAD_ORDER)}
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Replace a stored table or append to it."""
-    df.write.mode(mode).parquet(path)
+def read_csv_tables(spark: SparkSession, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The same tables from the order system's CSV files, `<table>.csv`, columns bound by position."""
+    return {name: csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name].schema) for name in (names or LOAD_ORDER)}
+
+
+def readable_tables(read: Callable[[SparkSession, str, list[str]], dict[str, DataFrame]], spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """What `read` can open of the ten tables, each by itself; the others are logged and left out."""
+    found = {}
+    for name in LOAD_ORDER:
+        try:
+            found |= read(spark, folder, [name])
+        except AnalysisException:
+            log.exception("cannot open table %s in %s", name, folder)
+    return found
+
+
+def source_state(spark: SparkSession, base_path: str, names: list[str] | None = None) -> str:
+    """A digest of the tables' file names, sizes and times of change; the files' contents aren't read."""
+    paths = [table_path(base_path, name) for name in (names or LOAD_ORDER)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(repr(tuple(files.agg(F.count("*"), F.sum(each)).first())).encode()).hexdigest()[:12]
 
 
 def key_high_water(tables: dict[str, DataFrame]) -> DataFrame:

@@ -5,11 +5,13 @@ import uuid
 from collections import Counter
 
 from cargoscope import jobs
+from cargoscope.plans.loading import load_tables, load_with_quarantine
 from cargoscope.schema import TABLES
 from cargoscope.sources.csv import csv_round_trip
 from cargoscope.sources.export import export_warehouse
 from cargoscope.sources.jdbc import jdbc_scan
-from cargoscope.sources.tables import read_table
+from cargoscope.sources.store import TableStore
+from cargoscope.sources.tables import read_csv_tables, read_table, readable_tables
 
 
 def test_csv_round_trip_keeps_odd_values(spark, scratch):
@@ -53,3 +55,28 @@ def test_jdbc_scan_reads_whole_table_in_partitions(spark, data_dir):
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in routes.collect())
     auto = jdbc_scan(spark, url, "ROUTES", "route_id", 3, properties=props)
     assert auto.count() == routes.count()
+
+
+def test_tables_load_from_csv_files_without_fractions_of_seconds(spark, data_dir, scratch, tmp_path):
+    """A made-up folder in the order system's format: ten files, one of them missing, one unreadable."""
+    for name, table in TABLES.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(table.column_names) + "\n")
+    (tmp_path / "routes.csv").write_text(",".join(TABLES["routes"].column_names) + "\nnot a number,A,B,C,1,1,,1\n")
+    (tmp_path / "vehicles.csv").unlink()
+    warehouse = {"warehouse_id": "1", "name": '"A ""b"""', "address": "x", "city": "Almaty", "country": "Kazakhstan", "capacity_m3": "5.50", "is_active": "True", "version": "1"}
+    warehouse["updated_at"] = "2024-01-02 03:04:05"
+    names = TABLES["warehouses"].column_names
+    (tmp_path / "warehouses.csv").write_text(",".join(names) + "\n" + ",".join(warehouse[n] for n in names) + "\n")
+    tables = readable_tables(read_csv_tables, spark, str(tmp_path))
+    got = tables["warehouses"].first()
+    assert (got["name"], got["is_active"], got["updated_at"]) == ('A "b"', True, dt.datetime(2024, 1, 2, 3, 4, 5))
+    status = {r["table_name"]: (r["rows_loaded"], r["status"]) for r in load_tables(spark, tables, TableStore(spark, scratch)).collect()}
+    assert status["warehouses"] == (1, "ok") and status["routes"] == (0, "failed") and status["vehicles"] == (0, "failed")
+    assert status["employees"] == (0, "ok")
+    counts = {tuple(r) for r in load_with_quarantine(spark, tables, scratch + "-rows").collect()}
+    assert ("warehouses", 1, 1, 0) in counts and ("routes", 0, 0, 0) in counts and ("vehicles", 0, 0, 0) in counts
+
+
+def test_csv_export_counts_rows_with_quotes_and_line_breaks(spark, scratch):
+    rows = spark.createDataFrame([(1, 'a "b"\nc'), (2, 'x,"\n"'), (3, ""), (4, None)], "id long, text string")
+    assert [tuple(r) for r in export_warehouse(spark, {"notes": rows}, scratch, "csv").collect()] == [("notes", 4)]

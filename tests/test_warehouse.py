@@ -8,7 +8,8 @@ import pytest
 from cargoscope import jobs
 from cargoscope.plans import refresh, reports
 from cargoscope.plans import warehouse as W
-from cargoscope.sources.tables import read_tables
+from cargoscope.schema import LOAD_ORDER
+from cargoscope.sources.tables import read_table, read_tables
 
 AS_OF = dt.date(2026, 6, 1)
 NOW = dt.datetime(2026, 6, 1)
@@ -146,14 +147,51 @@ def test_built_warehouse_has_unique_keys_and_whole_references(spark, data_dir, f
         assert dangling == [], (child, column, dangling[:5])
 
 
-def test_startup_refresh_stores_every_output_and_resumes_to_the_same_counts(spark, src, scratch):
+def test_startup_refresh_stores_every_output(spark, src, scratch):
     first = {r["output_name"]: r["row_count"] for r in refresh.startup_refresh(spark, src, scratch, AS_OF, NOW).collect()}
-    wh = W.open_warehouse(spark, f"{scratch}/warehouse")
+    (folder,) = {step[0] for step in refresh._steps(spark, scratch)}
+    wh = W.open_warehouse(spark, f"{scratch}/{folder}/warehouse")
     tables = wh.tables()
     for name in W.WAREHOUSE_TABLES:
         assert first[f"dwh.{name}"] == tables[name].count(), name
     assert first["monthly_revenue"] == reports.monthly_revenue(tables, AS_OF).count()
     assert first["route_performance"] == reports.route_performance(src).count()
     assert set(first) == {f"dwh.{t}" for t in W.WAREHOUSE_TABLES} | set(refresh.REPORTS)
-    again = {r["output_name"]: r["row_count"] for r in refresh.startup_refresh(spark, src, scratch, AS_OF, NOW).collect()}
-    assert again == first
+
+
+def test_stopped_refresh_resumes_and_a_finished_one_starts_anew(spark, src, scratch, monkeypatch):
+    real, made = refresh._report, []
+
+    def failing(name, *args):
+        made.append(name)
+        if name == "monthly_revenue" and made.count(name) == 1:
+            raise RuntimeError("executor lost")
+        return real(name, *args)
+
+    monkeypatch.setattr(refresh, "_report", failing)
+    run = lambda tables, state: {r["output_name"]: r["row_count"] for r in refresh.startup_refresh(spark, tables, scratch, AS_OF, NOW, state).collect()}
+    with pytest.raises(RuntimeError):
+        run(src, "one")
+    assert {s[2] for s in refresh._steps(spark, scratch)} == {"load", "warehouse", *refresh.REPORTS[:3]}
+    first = run(src, "one")
+    assert made == [*refresh.REPORTS[:4], *refresh.REPORTS[3:]]
+    half = {**src, "invoices": src["invoices"].where("invoice_id % 2 = 0")}
+    assert run(half, "two")["dwh.fact_invoices"] < first["dwh.fact_invoices"]
+    assert len(made) == 13
+
+
+def test_changed_source_files_are_seen(spark, data_dir, scratch):
+    for name in [*LOAD_ORDER, "account_revisions"]:
+        read_table(spark, f"{data_dir}/odd", name).write.parquet(f"{scratch}/{name}.parquet")
+    before = {r[0]: r[1] for r in jobs.build_warehouse(spark, scratch).collect()}
+    history = jobs.client_history_scd2(spark, scratch).count()
+    assert jobs.warehouse(spark, scratch) is jobs.warehouse(spark, scratch)
+    run = jobs.warehouse(spark, scratch).run_id
+    none = read_table(spark, f"{data_dir}/odd", "account_revisions").limit(0)
+    none.write.mode("overwrite").parquet(f"{scratch}/account_revisions.parquet")
+    assert jobs.client_history_scd2(spark, scratch).count() < history
+    assert jobs.warehouse(spark, scratch).run_id == run
+    half = read_table(spark, f"{data_dir}/odd", "invoices").where("invoice_id % 2 = 0")
+    half.write.mode("overwrite").parquet(f"{scratch}/invoices.parquet")
+    after = {r[0]: r[1] for r in jobs.build_warehouse(spark, scratch).collect()}
+    assert after["dwh.fact_invoices"] < before["dwh.fact_invoices"] and after["dwh.fact_shipments"] == before["dwh.fact_shipments"]
