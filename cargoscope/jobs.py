@@ -18,8 +18,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoscope.operators import integrity, keys, mutate, rules
-from cargoscope.plans import analytics, loading, refresh, reports, static
+from cargoscope.operators import deletes, integrity, keys, mutate, rules
+from cargoscope.plans import analytics, facts, loading, refresh, reports, static
 from cargoscope.plans.warehouse import Warehouse, open_warehouse
 from cargoscope.plans.warehouse import build_warehouse as run_build
 from cargoscope.plans.warehouse import errors_by_run as build_errors_by_run
@@ -233,6 +233,11 @@ def overdue_by_shipment_profile(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.overdue_by_shipment_profile(dwh(spark, source_dir))
 
 
+def overdue_by_route_and_vehicle_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue rate by shipment route and vehicle type, alone and combined."""
+    return analytics.overdue_by_route_and_vehicle_type(dwh(spark, source_dir))
+
+
 def geography_uppercase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Geography with upper-case city names."""
     return analytics.geography_uppercase(dwh(spark, source_dir))
@@ -445,6 +450,19 @@ def delete_old_clients_restricted(spark: SparkSession, source_dir: str) -> DataF
     return blockers
 
 
+def apply_delete_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete retired warehouses, vehicles, routes and old cancelled shipments by the declared delete actions."""
+    names = ["warehouses", "vehicles", "routes", "shipments", "shipment_items", "delivery_events", "invoices", "warehouse_inventory"]
+    requested = {
+        "warehouses": ~F.col("is_active"),
+        "vehicles": F.col("year") < 2010,
+        "routes": F.col("distance_km").isNull(),
+        "shipments": (F.col("status") == "cancelled") & (F.col("scheduled_date") < F.lit(dt.date(2024, 1, 1))),
+    }
+    store = TableStore(spark, scratch_path(spark, "snapshots"))
+    return deletes.delete_requested(sources(spark, source_dir, names), requested, store, NOW)
+
+
 # Warehouse bookkeeping.
 
 
@@ -499,6 +517,16 @@ def startup_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.startup_refresh(spark, sources(spark, source_dir), root, AS_OF, NOW, source_state(spark, source_dir))
 
 
+def warehouse_inventory_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory rows keyed to the warehouse dimension and the calendar; rejected rows are stored beside them with their code."""
+    src = sources(spark, source_dir, ["warehouse_inventory", "shipment_items"])
+    store = TableStore(spark, scratch_path(spark, "inventory_fact"))
+    tagged = store.write("tagged_inventory", facts.warehouse_inventory_fact(src["warehouse_inventory"], src["shipment_items"], dwh(spark, source_dir)))
+    errors = ["_source_id", "_error_code", "_error_msg", "_error_detail"]
+    store.write("inventory_errors", tagged.where("_error_code is not null").select(*[F.col(c).alias(c[1:]) for c in errors]))
+    return store.write("warehouse_inventory_fact", tagged.where("_error_code is null").drop(*errors))
+
+
 # Further reports on the same tables.
 
 

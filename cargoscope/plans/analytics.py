@@ -234,6 +234,28 @@ def overdue_by_shipment_profile(dwh: dict[str, DataFrame]) -> DataFrame:
     return g.withColumn("overdue_rate", F.col("overdue") / F.col("invoices").cast("double"))
 
 
+def overdue_by_route_and_vehicle_type(dwh: dict[str, DataFrame]) -> DataFrame:
+    """Overdue rate of invoice facts by their shipment's route and vehicle type: each pair, each alone, and all.
+
+    Invoices are counted per shipment, then per route and vehicle, before
+    vehicle types are joined and the levels are rolled up.
+    """
+    inv = (
+        dwh["fact_invoices"]
+        .join(_status(dwh, "invoice", "invoice_status"), "status_key")
+        .groupBy("shipment_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("invoice_status") == "overdue").alias("_o"))
+    )
+    ships = dwh["fact_shipments"].select("shipment_id", "route_key", "vehicle_key")
+    per_vehicle = inv.join(ships, "shipment_id").groupBy("route_key", "vehicle_key").agg(F.sum("_n").alias("_n"), F.sum("_o").alias("_o"))
+    types = F.broadcast(dwh["dim_vehicle_type"].select("vehicle_type_key", "type_name"))
+    vehicles = dwh["dim_vehicle"].join(types, "vehicle_type_key").groupBy("vehicle_key").agg(F.min("type_name").alias("vehicle_type"))
+    rolled = per_vehicle.join(vehicles, "vehicle_key", "left").cube("route_key", "vehicle_type")
+    level = F.element_at(F.array(*[F.lit(x) for x in ("route_and_type", "route", "vehicle_type", "all")]), F.col("_level").cast("int") + 1)
+    g = rolled.agg(F.grouping_id().alias("_level"), F.sum("_n").alias("invoices"), F.sum("_o").alias("overdue"))
+    return g.select(level.alias("level"), "route_key", "vehicle_type", "invoices", "overdue", (F.col("overdue") / F.col("invoices")).alias("overdue_rate"))
+
+
 def geography_uppercase(dwh: dict[str, DataFrame]) -> DataFrame:
     """Geography with city names upper-cased by full Unicode rules; rows are not merged."""
     return dwh["dim_geography"].select("geography_key", F.upper("city").alias("city"), "country")

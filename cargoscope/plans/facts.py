@@ -223,3 +223,38 @@ def bridge_shipment_employees(
         "event_count",
         *ERROR_COLUMNS,
     )
+
+
+def warehouse_inventory_fact(inventory: DataFrame, items: DataFrame, dwh: dict[str, DataFrame]) -> DataFrame:
+    """One tagged row per inventory row, with the measures of its item.
+
+    Checks, first failure wins: storing date in the calendar (P0002), warehouse
+    in its dimension (23503). Copies of an item count once; an item that
+    doesn't exist leaves its measures NULL. Ids of the fact are distinct, but
+    fixed only once the result is stored.
+    """
+    measures = ["shipment_id", "quantity", "volume_m3", "declared_value"]
+    item = items.groupBy(F.col("item_id").alias("_item")).agg(F.min(F.struct(*measures)).alias("_measures"))
+    i = inventory.join(item, F.col("item_id") == F.col("_item"), "left")
+    i = _calendar_key(i, dwh["dim_date"], F.to_date("stored_at"), "stored_date_key")
+    i = _calendar_key(i, dwh["dim_date"], F.to_date("removed_at"), "removed_date_key")
+    i = _exists(i, dwh["dim_warehouse"], "warehouse_key", "warehouse_id", "_wh_ok")
+    checks = [
+        (F.col("stored_date_key").isNull(), "P0002", F.format_string("The calendar has no day for storing time %s", shown(F.col("stored_at")))),
+        (F.col("_wh_ok").isNull(), "23503", F.format_string("The warehouse dimension lacks warehouse %s", shown(F.col("warehouse_id")))),
+    ]
+    tagged = tag_errors(i, checks, F.col("inventory_id").cast("string"), ["inventory_id", "warehouse_id", "item_id", "stored_at"])
+    return tagged.select(
+        (F.monotonically_increasing_id() + 1).alias("inventory_fact_id"),
+        "inventory_id",
+        "item_id",
+        "_measures.shipment_id",
+        F.col("warehouse_id").alias("warehouse_key"),
+        F.col("stored_date_key").cast("int"),
+        F.col("removed_date_key").cast("int"),
+        days_between(F.to_date("removed_at"), F.to_date("stored_at")).cast("int").alias("days_stored"),
+        "_measures.quantity",
+        (F.col("_measures.volume_m3") * F.col("_measures.quantity")).cast("decimal(20,3)").alias("volume_m3"),
+        "_measures.declared_value",
+        *ERROR_COLUMNS,
+    )

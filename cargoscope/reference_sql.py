@@ -35,6 +35,7 @@ WAREHOUSE_QUERIES = [
     "days_to_pay_by_status",
     "overdue_outstanding",
     "overdue_by_shipment_profile",
+    "overdue_by_route_and_vehicle_type",
     "overdue_category",
     "overdue_ageing_summary",
     "geography_hierarchy",
@@ -75,6 +76,7 @@ OPERATOR_QUERIES = [
     "delete_cancelled_shipments",
     "delete_inactive_employees",
     "delete_old_clients_restricted",
+    "apply_delete_requests",
     "csv_round_trip",
 ]
 # Jobs over the optimistic revision outcomes; `operators/sql/revision_walk.sql`
