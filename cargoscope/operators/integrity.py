@@ -6,10 +6,11 @@ named `kind:column` (`unique:warehouse_id,item_id` for a composite key).
 
 Row-local rules (not NULL, value lists, lengths, positive quantities) are
 evaluated together in one projection that emits an array of broken rules per
-row, so they cost a single scan. Key rules need other rows: duplicate keys
-are found by aggregating keys and joining the repeated ones back, and a
-foreign key is an anti-join to the parent's keys. Neither gathers all rows of
-a key into one task, so a hot key is split by adaptive skew handling.
+row. Key rules need other rows: duplicate keys are found by aggregating keys
+and joining the repeated ones back, and a foreign key is a join to the
+parent's keys. Both only add flags to the same rows, so a table is read once
+for all its rules and once more for each unique key. Neither gathers all rows
+of a key into one task, so a hot key is split by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -42,30 +43,33 @@ def row_rules(spec: TableSpec) -> list[Column]:
     return out
 
 
-def _row_local(df: DataFrame, spec: TableSpec) -> DataFrame:
-    broken = F.filter(F.array(*row_rules(spec)), lambda x: x.isNotNull())
-    return df.select(F.col(spec.key).alias("row_id"), F.explode(broken).alias("v")).select(
-        "row_id", "v.rule", "v.error_code"
-    )
-
-
 def duplicate_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Key values held by more than one row (NULL keys never collide)."""
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return df.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
 
 
-def _unique(df: DataFrame, spec: TableSpec, keys: tuple[str, ...]) -> DataFrame:
-    dups = duplicate_keys(df, keys)
-    return df.join(dups, list(keys), "left_semi").select(
-        F.col(spec.key).alias("row_id"), F.lit(f"unique:{','.join(keys)}").alias("rule"), F.lit(UNIQUE).alias("error_code")
-    )
+def _with_broken(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], keep: list[str]) -> DataFrame:
+    """The columns `keep` of every row with `_broken`, the array of all rules the row breaks.
 
-
-def orphans(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose non-NULL reference has no parent row."""
-    keys = parent.select(F.col(parent_column).alias("_pk")).distinct()
-    return df.filter(F.col(column).isNotNull()).join(keys, F.col(column) == keys["_pk"], "left_anti")
+    Row-local rules are evaluated first, so that the joins for keys and
+    references carry only `keep` and the columns they join on.
+    """
+    joined_on = {c for keys in spec.unique for c in keys} | {fk.column for fk in spec.foreign_keys}
+    carried = [c for c in spec.column_names if c in joined_on or c in keep]
+    tagged = df.select(*carried, F.array_compact(F.array(*row_rules(spec))).alias("_local"))
+    flags: list[Column] = []
+    for i, keys in enumerate(spec.unique):
+        dups = duplicate_keys(df, keys).withColumn(f"_dup{i}", F.lit(True))
+        tagged = tagged.join(dups, list(keys), "left")
+        flags.append(_rule(F.col(f"_dup{i}").isNotNull(), f"unique:{','.join(keys)}", UNIQUE))
+    for j, fk in enumerate(spec.foreign_keys):
+        if fk.parent not in parents:
+            continue
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_pk{j}")).distinct().withColumn(f"_ok{j}", F.lit(True))
+        tagged = tagged.join(keys, F.col(fk.column) == keys[f"_pk{j}"], "left").drop(f"_pk{j}")
+        flags.append(_rule(F.col(fk.column).isNotNull() & F.col(f"_ok{j}").isNull(), f"foreign_key:{fk.column}", FOREIGN_KEY))
+    return tagged.select(*keep, F.concat("_local", F.array_compact(F.array(*flags))).alias("_broken"))
 
 
 def check_table(
@@ -76,19 +80,8 @@ def check_table(
 ) -> DataFrame:
     """All violations of one table; foreign keys are checked against `parents` when given."""
     spec = spec or TABLES[name]
-    parts = [_row_local(df, spec)]
-    parts += [_unique(df, spec, keys) for keys in spec.unique]
-    for fk in spec.foreign_keys:
-        if parents is not None and fk.parent in parents:
-            parts.append(
-                orphans(df, fk.column, parents[fk.parent], fk.parent_column).select(
-                    F.col(spec.key).alias("row_id"),
-                    F.lit(f"foreign_key:{fk.column}").alias("rule"),
-                    F.lit(FOREIGN_KEY).alias("error_code"),
-                )
-            )
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(F.lit(name).alias("table_name"), F.col("row_id").cast("bigint"), "rule", "error_code")
+    broken = _with_broken(df, spec, parents or {}, [spec.key]).select(F.col(spec.key).cast("bigint").alias("row_id"), F.explode("_broken").alias("v"))
+    return broken.select(F.lit(name).alias("table_name"), "row_id", "v.rule", "v.error_code")
 
 
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -104,20 +97,8 @@ def tag_rules(df: DataFrame, name: str, parents: dict[str, DataFrame], spec: Tab
     an array expression.
     """
     spec = spec or TABLES[name]
-    tagged = df
-    flags: list[Column] = []
-    for i, keys in enumerate(spec.unique):
-        dups = duplicate_keys(df, keys).withColumn(f"_dup{i}", F.lit(True))
-        tagged = tagged.join(dups, list(keys), "left")
-        flags.append(_rule(F.col(f"_dup{i}").isNotNull(), f"unique:{','.join(keys)}", UNIQUE))
-    for j, fk in enumerate(spec.foreign_keys):
-        if fk.parent not in parents:
-            continue
-        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_pk{j}")).distinct().withColumn(f"_ok{j}", F.lit(True))
-        tagged = tagged.join(keys, F.col(fk.column) == keys[f"_pk{j}"], "left").drop(f"_pk{j}")
-        flags.append(_rule(F.col(fk.column).isNotNull() & F.col(f"_ok{j}").isNull(), f"foreign_key:{fk.column}", FOREIGN_KEY))
-    rules = F.filter(F.array(*row_rules(spec), *flags), lambda x: x.isNotNull())
-    return tagged.withColumn("_rules", F.transform(rules, lambda x: x["rule"])).select(*spec.column_names, "_rules")
+    tagged = _with_broken(df, spec, parents, spec.column_names)
+    return tagged.select(*spec.column_names, F.transform("_broken", lambda x: x["rule"]).alias("_rules"))
 
 
 def apply_defaults(df: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFrame:

@@ -154,7 +154,7 @@ def optimistic_update(
     A client with an applied revision takes the last applied revision's
     values on all its rows, version = final stored version, updated_at = now.
     """
-    outcomes = optimistic_outcomes(clients, revisions)
+    outcomes = cut_lineage(optimistic_outcomes(clients, revisions))  # the fold runs once for all three results
     applied = outcomes.filter(F.col("outcome") == "applied").join(
         revisions.select("revision_id", "changed_at", *ACCOUNT_FIELDS), "revision_id"
     )
@@ -229,6 +229,7 @@ def scd2_apply(
         "geography_key",
     ).filter(F.col("geography_key").isNotNull())
     rev = rev.join(base.select("client_id"), "client_id", "left_semi")
+    base = base.join(rev.select("client_id").distinct(), "client_id", "left_semi")  # the others keep their version
     seq = rev.select(
         "client_id",
         F.col("changed_at"),

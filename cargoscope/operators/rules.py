@@ -59,9 +59,8 @@ def event_chain_check(shipments: DataFrame, events: DataFrame) -> DataFrame:
     Events are grouped per shipment, a group bounded by one shipment's
     history; repeated event rows count once.
     """
-    ev = events.dropDuplicates(["event_id"])
-    observed = ev.groupBy("shipment_id").agg(
-        F.sort_array(F.collect_list(F.struct("occurred_at", "event_id", "event_type"))).alias("_evs")
+    observed = events.groupBy("shipment_id").agg(
+        F.sort_array(F.collect_set(F.struct("occurred_at", "event_id", "event_type"))).alias("_evs")
     )
     j = shipments.select("shipment_id", "status").join(observed, "shipment_id", "left")
     obs = F.coalesce(F.transform("_evs", lambda e: e["event_type"]), F.array().cast("array<string>"))

@@ -317,7 +317,7 @@ def calendar_hierarchy(dwh: dict[str, DataFrame]) -> DataFrame:
     return r.select(_level(F.col("_gid"), levels).alias("level"), "year", "quarter", "month_num", "day_of_month", "shipments")
 
 
-def approx_distinct_shipments_per_employee(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_shipments_per_employee(events: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Events and an HyperLogLog++ estimate of distinct shipments per employee.
 
     The sketch is merged map-side, so the busiest employee costs one sketch
@@ -362,7 +362,8 @@ def client_frequency_history(facts: DataFrame, dim_client: DataFrame, history: D
         "client_id",
         F.when(F.col("scd_version") != 1, F.col("valid_from")).alias("d"),
         F.col("scd_version").alias("_v"),
-    ).dropDuplicates(["client_id", "_v"])
+    )
+    starts = starts.groupBy("client_id", "d").agg(F.max("_v").alias("_v"))  # the calendar bounds a client's rows
     merged = daily.select("client_id", "d", "_n", F.lit(None).cast("int").alias("_v"), F.lit(1).alias("_kind")).unionByName(
         starts.select("client_id", "d", F.lit(None).cast("bigint").alias("_n"), "_v", F.lit(0).alias("_kind"))
     )
