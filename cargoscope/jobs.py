@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.operators import deletes, integrity, keys, mutate, rules
-from cargoscope.plans import analytics, facts, loading, refresh, reports, static
+from cargoscope.plans import analytics, facts, loading, refresh, reports, static, trends
 from cargoscope.plans.warehouse import Warehouse, open_warehouse
 from cargoscope.plans.warehouse import build_warehouse as run_build
 from cargoscope.plans.warehouse import errors_by_run as build_errors_by_run
@@ -540,6 +540,26 @@ def warehouse_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.warehouse_stock_levels(sources(spark, source_dir, ["warehouse_inventory"])["warehouse_inventory"])
 
 
+def delivery_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments, weight and punctuality per month, quarter and year, with their changes."""
+    return trends.delivery_scorecard(dwh(spark, source_dir))
+
+
+def client_retention_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active, new, regained and lost clients per month, quarter and year."""
+    return trends.client_retention_by_period(dwh(spark, source_dir))
+
+
+def client_balances_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each client owes per currency and month, rolled forward."""
+    return trends.client_balances_by_month(sources(spark, source_dir, ["invoices"])["invoices"])
+
+
+def delivery_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours between consecutive delivery events, per pair of event types."""
+    return trends.delivery_stage_times(sources(spark, source_dir, ["delivery_events"])["delivery_events"])
+
+
 def client_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Optimistic revision outcomes per revision source."""
     src = sources(spark, source_dir, ["client_accounts", "account_revisions"])

@@ -53,6 +53,8 @@ WAREHOUSE_QUERIES = [
     "bridge_shipment_employees",
     "geography_uppercase",
     "strict_client_lookup",
+    "delivery_scorecard",
+    "client_retention_by_period",
 ]
 STANDALONE_PLAN_QUERIES = [
     "top_clients_corrected",
@@ -62,6 +64,8 @@ STANDALONE_PLAN_QUERIES = [
     "dim_employee_role",
     "warehouse_stock_levels",
     "late_event_report",
+    "client_balances_by_month",
+    "delivery_stage_times",
 ]
 OPERATOR_QUERIES = [
     "shipment_totals",
