@@ -10,13 +10,13 @@ Each covariance is factored once, and the factors are kept in the model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cargoscope.llm.common import stored
 
@@ -103,33 +103,43 @@ def fit(examples: DataFrame) -> Discriminant:
     return Discriminant(means, np.linalg.inv(factor), 2 * np.log(np.diagonal(factor, axis1=1, axis2=2)).sum(axis=1), float(np.log((counts[1] + 1) / (counts[0] + 1))))
 
 
-def scored(documents: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """Every document with its quality: doc_id, score, predicted.
+@F.pandas_udf(ArrayType(DoubleType()))
+def text_statistics(texts: pd.Series) -> pd.Series:
+    return pd.Series([statistics(t) for t in texts], dtype=object)
 
-    The model learns from the labelled documents for which `learn_from` (over
-    doc_id) holds; null labels are passed over. Scores depend on the text
-    alone. Each document row gets a score, repeated ids and null texts
-    included; without labels all scores are 0.5.
-    """
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "values": [statistics(t) for t in batch["text"]]})
 
-    measured = stored(documents.select("doc_id", "text").mapInPandas(measure, "doc_id long, values array<double>"), "quality_statistics")
-    examples = measured.where(learn_from).join(labels.where("quality is not null").select("doc_id", F.col("quality").alias("label")), "doc_id")
-    model = fit(examples)
+def learnt_score(measured: DataFrame, labels: DataFrame, learn_from: Column) -> Column:
+    """Learn from the measured rows (doc_id, values) that have a label and for which `learn_from` holds: the score as a column over `values`."""
+    known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    model = fit(measured.where(learn_from).join(known, "doc_id"))
     score = F.pandas_udf(lambda values: pd.Series(model.score(np.stack(values)) if len(values) else [], dtype=float), "double")
-    return measured.select("doc_id", score("values").alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    return score("values")
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def document_quality(documents: DataFrame, labels: DataFrame, folds: int = 4, held_fold: int = 2) -> DataFrame:
-    """Quality of every document, with one fold of the ids held out from learning: doc_id, held_out, score, predicted."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_fold, F.lit(False))
-    return scored(documents, labels, ~held_out).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    """Quality of every document, with one fold of the ids held out from learning: doc_id, held_out, score, predicted.
+
+    Null labels are passed over. Scores depend on the text alone. Each document
+    row gets a score, repeated ids and null texts included; without labels all
+    scores are 0.5.
+    """
+    held_out = in_fold(folds, held_fold)
+    measured = stored(documents.select("doc_id", text_statistics("text").alias("values")), "quality_statistics")
+    scores = measured.select("doc_id", held_out.alias("held_out"), learnt_score(measured, labels, ~held_out).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier doesn't reject, whole and with all columns."""
-    rejected = document_quality(documents, labels).where("predicted = 0").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti")
+def good_documents(documents: DataFrame, labels: DataFrame, folds: int = 4, held_fold: int = 2) -> DataFrame:
+    """The documents that the classifier doesn't reject, whole and with all columns.
+
+    It learns as in `document_quality`. Each row is judged by its own text. The
+    statistics are stored beside the rows, so no text is shuffled or measured
+    twice.
+    """
+    rows = stored(documents.select(F.struct("*").alias("document"), text_statistics("text").alias("values")), "measured_documents")
+    score = learnt_score(rows.select("document.doc_id", "values"), labels, ~in_fold(folds, held_fold))
+    return rows.where(score >= THRESHOLD).select("document.*")
