@@ -33,17 +33,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def has_repeats(df: DataFrame, key: str) -> bool:
+    return not df.groupBy(key).count().where("count > 1").isEmpty()
+
+
+def smallest_rows(df: DataFrame, key: str) -> DataFrame:
+    """The smallest row of each key."""
+    rest = [c for c in df.columns if c != key]
+    smallest = df.groupBy(key).agg(F.min(F.struct(*rest)).alias("_row"))
+    return smallest.select(key, *[F.col("_row")[c].alias(c) for c in rest])
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """The input if `key` is unique, else one row for each key: the smallest.
+    """The input if `key` is unique, else the smallest row of each key.
 
     Uniqueness is tested on the key column alone, so wide rows are only
     shuffled when there are repeats to remove.
     """
-    if df.groupBy(key).count().where("count > 1").isEmpty():
-        return df
-    rest = [c for c in df.columns if c != key]
-    smallest = df.groupBy(key).agg(F.min(F.struct(*rest)).alias("_row"))
-    return smallest.select(key, *[F.col("_row")[c].alias(c) for c in rest])
+    return smallest_rows(df, key) if has_repeats(df, key) else df
 
 
 def in_order(df: DataFrame, order: Sequence[str | Column], size: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoscope.llm.common import one_row_per_key, stored
+from cargoscope.llm.common import has_repeats, smallest_rows, stored
 from cargoscope.llm.components import connected_components
 
 SHINGLE_WORDS, RADIUS, SEED = 3, 2, 42
@@ -156,6 +156,10 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Of rows that repeat this doc_id the smallest stays. Rows without a doc_id
     can't stand for a group and are all kept.
     """
-    kept = _grouped(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"), "text_hash").distinct()
-    same = (documents["doc_id"] == kept["kept_id"]) & (F.xxhash64(documents["text"]) == kept["text_hash"])
-    return one_row_per_key(documents.join(kept, same, "left_semi"), "doc_id").unionByName(documents.where("doc_id is null"))
+    standing = _grouped(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"), "text_hash")
+    standing = stored(standing, "standing_documents")  # its measured size tells Spark whether texts must be shuffled
+    same = (documents["doc_id"] == standing["kept_id"]) & (F.xxhash64(documents["text"]) == standing["text_hash"])
+    kept = documents.join(standing, same, "left_semi")
+    if has_repeats(standing, "kept_id"):
+        kept = smallest_rows(kept, "doc_id")
+    return kept.unionByName(documents.where("doc_id is null"))
