@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargoscope.llm.common import stored
+
 WINDOW, SHINGLE = 13, 2
 #: Characters of benchmark text searched in one pass over the documents. This bounds what is broadcast.
 BLOCK_CHARS = 50_000_000
@@ -128,5 +130,5 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, whole and with all columns."""
-    bad = contamination(documents, benchmark).where("contaminated").select("doc_id").distinct()
+    bad = stored(contamination(documents, benchmark).where("contaminated").select("doc_id"), "contaminated")  # few rows, by measured size
     return documents.join(bad, "doc_id", "left_anti")
