@@ -1,14 +1,16 @@
 """Score texts with a probabilistic suffix tree.
 
 The tree predicts a text letter by letter (byte by byte) from up to five
-letters before it. A context is counted if it is frequent enough, and gets a
-distribution of its own if that diverges from the one of its longest shorter
-suffix; otherwise it shares the suffix's. Distributions are smoothed with those
-of the suffix, the more the more different letters follow the context.
+letters before it. A context gets a distribution of its own if it was seen a
+few times and its letters diverge from the distribution of its suffix, which
+is one letter shorter; otherwise it shares the suffix's. Distributions are
+smoothed with those of the suffix, the more the more different letters follow
+the context.
 
-For scoring, the tree is an automaton: the state after each letter is the
-longest suffix of the text so far that the tree has. Many pieces of text walk
-through it side by side.
+The tree is a table that grows with the corpus. It is built level by level,
+each context beside its suffix, for all runs (letters with their contexts)
+that occur in the texts to score. Every task holds the scores of the most
+frequent runs; the other runs of a text are joined to theirs.
 
 A text is its tokens with a space between them, and a line feed at its end. No
 context reaches back beyond the start of its text.
@@ -18,26 +20,25 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.llm.common import stored
 
 DEPTH = 5
-#: Contexts rarer than this share of all letters aren't kept. So there are at most 500,000 of each length, and far fewer in any language.
-LEAST_SHARE = 2e-6
+#: A context seen less often shares its suffix's distribution. This doesn't depend on the size of the corpus.
+LEAST_SEEN = 10
 #: What a distribution of its own must add to the log-likelihood of the corpus, in nats for each letter seen after the context.
 DIVERGENCE = 1.0
 #: Tokens whose counts every task holds, at most; the others are joined.
 COMMON_TOKENS = 100_000
+#: The same for runs of letters.
+COMMON_RUNS = 1_000_000
 #: Distinct tokens that a task counts before it passes them on, and letters that it handles at once.
 _HELD, _LETTERS = 500_000, 8_000_000
-#: Length of the pieces that are scored side by side.
-_PIECE = 1024
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -94,114 +95,111 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def count_letters(texts: DataFrame) -> DataFrame:
-    """How often each letter follows each context of up to five letters: length, letters (context and letter), count.
+    """How often each letter follows each context of up to five letters: length, letters (context and letter), count, times.
 
-    Only the longest runs are counted in the texts; the others are sums over them.
+    `count` is over the texts with `learn`. `times` is over all texts, and only
+    where no longer context was possible, so these are the runs to score. Only
+    the longest runs are counted in the texts; the others are sums over them.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for portion in _portions(batch["text"]):
-                runs, times = np.unique(letter_runs(b"".join(portion)), return_counts=True)
-                yield pd.DataFrame({"run": runs, "count": times})
-
-    runs = texts.select("text").mapInPandas(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count"))
-    lengths = F.explode(F.filter(F.array(*[F.lit(n) for n in range(DEPTH + 1)]), lambda n: (n == 0) | (F.col("run") >= F.pow(F.lit(256.0), n))))
-    cut = runs.select("run", "count", lengths.alias("length"))
-    letters = F.when(F.col("length") == DEPTH, F.col("run")).otherwise(F.pmod("run", F.pow(F.lit(256.0), F.col("length") + 1).cast("long")))
-    return cut.groupBy("length", letters.alias("letters")).agg(F.sum("count").alias("count"))
-
-
-@dataclass(frozen=True)
-class Tree:
-    """For each state and letter the log10 probability and the next state; `column` has each byte's letter number."""
-
-    column: np.ndarray
-    scores: np.ndarray
-    following: np.ndarray
-
-    def text_scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text. Five letters suffice to find the state at the start of a piece."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        pieces = -(-len(data) // _PIECE)
-        padded = np.full(DEPTH + pieces * _PIECE, 10, np.uint8)
-        padded[DEPTH : DEPTH + len(data)] = data
-        side_by_side = np.lib.stride_tricks.as_strided(self.column[padded], (_PIECE + DEPTH, pieces), (self.column.itemsize, _PIECE * self.column.itemsize))
-        width, state = self.scores.shape[1], np.zeros(pieces, np.int64)
-        scores, following = self.scores.ravel(), self.following.ravel()
-        found = np.empty((pieces, _PIECE), np.float32)
-        for i, letter in enumerate(np.ascontiguousarray(side_by_side)):
-            at = state * width + letter
-            if i >= DEPTH:
-                found[:, i - DEPTH] = scores[at]
-            state = following[at]
-        starts = np.cumsum([0, *map(len, texts[:-1])])
-        return np.add.reduceat(found.ravel()[: len(data)], starts, dtype=np.float64)
-
-
-def grow(letter_counts: DataFrame) -> Tree:
-    """The tree learnt from a table of letter counts. Only frequent contexts reach the driver; LEAST_SHARE bounds their number."""
-    counts = stored(letter_counts, "letter_counts").withColumn("context", F.shiftright("letters", 8))
-    total = counts.where("length = 0").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    frequent = counts.groupBy("length", "context").agg(F.sum("count").alias("n")).where(F.col("n") >= total * LEAST_SHARE)
-    rows = counts.join(frequent, ["length", "context"]).select("length", "context", "letters", "count").toArrow().to_pandas()
-    known = np.unique(rows.loc[rows["length"] == 0, "letters"].to_numpy(np.int64))
-    column = np.full(256, len(known), np.int32)
-    column[known] = np.arange(len(known))
-
-    levels = [np.unique(rows.loc[rows["length"] == n, "context"].to_numpy(np.int64)) for n in range(DEPTH + 1)]
-    levels[0] = np.zeros(1, np.int64)
-    first = np.cumsum([0, *map(len, levels)])
-    likely = np.full((first[-1], len(known) + 1), 1 / 256)
-    following = np.zeros(likely.shape, np.int64)
-    for n, contexts in enumerate(levels):
-        own = rows[rows["length"] == n]
-        count = np.zeros((len(contexts), len(known) + 1))
-        count[np.searchsorted(contexts, own["context"]), column[own["letters"].to_numpy(np.int64) & 255]] = own["count"]
-        seen, kinds = count.sum(axis=1, keepdims=True), (count > 0).sum(axis=1, keepdims=True)
-        here = slice(first[n], first[n + 1])
-        shorter = first[n - 1] + np.searchsorted(levels[n - 1], contexts & 256 ** (n - 1) - 1) if n else [0]
-        below = likely[shorter]
-        gain = (count * np.log(np.where(count > 0, count / np.maximum(seen, 1), below) / below)).sum(axis=1, keepdims=True)
-        smooth = (count + kinds * below) / np.maximum(seen + kinds, 1)
-        likely[here] = np.where((gain >= DIVERGENCE * kinds) & (kinds > 0), smooth, below)
-        following[here] = following[shorter]
-        if n < DEPTH and len(levels[n + 1]):
-            longer = levels[n + 1]
-            following[first[n] + np.searchsorted(contexts, longer >> 8), column[longer & 255]] = first[n + 1] + np.arange(len(longer))
-    return Tree(column, np.log10(likely).astype(np.float32), following.astype(np.int32))
-
-
-def _common(counted: DataFrame) -> dict[bytes, int]:
-    """The most frequent tokens with their counts, COMMON_TOKENS at most."""
-    step = F.floor(F.log2("count") * 8)  # an eighth of a power of two: a few hundred steps
+            for learn in (True, False):
+                for portion in _portions(batch["text"][batch["learn"] == learn]):
+                    runs, times = np.unique(letter_runs(b"".join(portion)), return_counts=True)
+                    yield pd.DataFrame({"run": runs, "count": times * learn, "times": times})
+
+    counted = texts.select("text", "learn").mapInPandas(count, "run long, count long, times long")
+    runs = counted.groupBy("run").agg(F.sum("count").alias("count"), F.sum("times").alias("times"))
+    suffixes = F.array(*[F.struct(F.lit(n).alias("length"), F.col("run").bitwiseAND(F.lit(256 ** (n + 1) - 1)).alias("letters")) for n in range(DEPTH + 1)])
+    long_enough = F.filter(suffixes, lambda s: (s["length"] == 0) | (F.col("run") >= F.pow(F.lit(256.0), s["length"])))
+    cut = runs.select("run", "count", "times", F.explode(long_enough).alias("cut")).select("run", "count", "times", "cut.*")
+    times = F.when(F.col("letters") == F.col("run"), F.col("times")).otherwise(0)
+    return cut.groupBy("length", "letters").agg(F.sum("count").alias("count"), F.sum(times).alias("times"))
+
+
+def run_scores(letter_counts: DataFrame) -> DataFrame:
+    """The tree's log10 probability of each run's last letter: run, times, run_score. Letters never seen share a rest."""
+    counts, levels = stored(letter_counts, "letter_counts"), []
+    for n in range(DEPTH + 1):
+        level = counts.where(F.col("length") == n).select("letters", "count", "times")
+        if n:
+            shorter = levels[-1].select(F.col("letters").alias("suffix"), F.col("likely").alias("below"))
+            level = level.withColumn("suffix", F.col("letters").bitwiseAND(F.lit(256**n - 1))).join(shorter, "suffix")
+        else:
+            level = level.withColumn("below", F.lit(1 / 256))
+        context = Window.partitionBy("context")  # 256 letters at most
+        follows = F.col("count") > 0
+        level = level.withColumn("context", F.shiftright("letters", 8)).withColumns({
+            "seen": F.sum("count").over(context),
+            "kinds": F.sum(follows.cast("long")).over(context),
+            "fit": F.sum(F.when(follows, F.col("count") * F.log(F.col("count") / F.col("below"))).otherwise(0.0)).over(context),
+        })
+        gain = F.col("fit") - F.col("seen") * F.log("seen")
+        own = (F.col("seen") >= LEAST_SEEN) & (gain >= DIVERGENCE * F.col("kinds"))
+        smooth = (F.col("count") + F.col("kinds") * F.col("below")) / (F.col("seen") + F.col("kinds"))
+        levels.append(stored(level.select("letters", "times", F.when(own, smooth).otherwise(F.col("below")).alias("likely")), "tree_level"))
+    tree = levels[0]
+    for level in levels[1:]:
+        tree = tree.unionByName(level)
+    return tree.where("times > 0").select(F.col("letters").alias("run"), "times", F.log10("likely").alias("run_score"))
+
+
+def sum_scores(texts: list[bytes], runs: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """Each text's sum over the runs given (sorted, one at least), and its other runs: text (its number), run, times."""
+    found = letter_runs(b"".join(texts))
+    at = np.minimum(np.searchsorted(runs, found), len(runs) - 1)
+    given = runs[at] == found
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    sums = np.add.reduceat(np.where(given, scores[at], 0.0), starts)
+    others = np.flatnonzero(~given)
+    rest = pd.DataFrame({"text": np.searchsorted(starts, others, "right") - 1, "run": found[others]})
+    return sums, rest.groupby(["text", "run"]).size().reset_index(name="times")
+
+
+def _common(counted: DataFrame, count: str, most: int) -> Column:
+    """Whether a row is among the most frequent ones, `most` at most."""
+    step = F.floor(F.log2(count) * 8)  # an eighth of a power of two: a few hundred steps
     steps = counted.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect()
-    fits = [r["step"] for r, n in zip(steps, np.cumsum([r["n"] for r in steps]), strict=True) if n <= COMMON_TOKENS]
-    return {bytes(r["token"]): r["count"] for r in counted.where(step >= fits[-1]).collect()} if fits else {}
+    fits = [r["step"] for r, n in zip(steps, np.cumsum([r["n"] for r in steps]), strict=True) if n <= most]
+    return step >= fits[-1] if fits else F.lit(False)
 
 
 def text_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
     """log10 probabilities of every text: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Learns from the rows for which `learn_from` holds. `score` is the tree's.
-    The base score takes each token by itself, by its smoothed frequency: the
-    counts of common tokens are at hand in every task, and each other token of a
-    document is joined to its count. Null texts are empty: their only token is
-    the end. Rows that repeat a doc_id are scored each for itself. Without rows
-    to learn from, all letters are equally likely.
+    The base score takes each token by itself, by its smoothed frequency. The
+    counts of common tokens and the scores of common runs of letters are at
+    hand in every task; each other token or run of a document is joined to its
+    own. Null texts are empty: their only token is the end. Rows that repeat a
+    doc_id are scored each for itself. Without rows to learn from, all letters
+    are equally likely.
     """
-    learnt = documents.where(learn_from)
-    counted = stored(count_tokens(learnt), "token_counts")
+    counted = stored(count_tokens(documents.where(learn_from)), "token_counts")
     n, v = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    shared = documents.sparkSession.sparkContext.broadcast((_common(counted), grow(count_letters(learnt))))
+    tree = stored(run_scores(count_letters(documents.select("text", F.coalesce(learn_from, F.lit(False)).alias("learn")))), "run_scores")
+    common_run = _common(tree, "times", COMMON_RUNS)
+    held = tree.where(common_run).select("run", "run_score").toArrow().to_pandas().sort_values("run")
+    held_runs, held_scores = np.array([-1, *held["run"]], np.int64), np.array([0, *held["run_score"]], np.float64)
+    common_tokens = {bytes(r["token"]): r["count"] for r in counted.where(_common(counted, "count", COMMON_TOKENS)).collect()}
+    shared = documents.sparkSession.sparkContext.broadcast((common_tokens, held_runs, held_scores))
     least = float(n + 0.1 * (v + 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each document, under a token that no text has, and one for each of its tokens that isn't common."""
-        common, tree = shared.value
+        """A row for each document, under a token that no text has, and one for each of its tokens and runs that isn't common."""
+        common, runs, scores = shared.value
         base = {token: float(np.log10((count + 0.1) / least)) for token, count in common.items()}
         for batch in batches:
-            by_tree = [s for portion in _portions(batch["text"]) for s in tree.text_scores(portion)]
+            by_tree, done = [], 0
+            for portion in _portions(batch["text"]):
+                sums, rest = sum_scores(portion, runs, scores)
+                by_tree.extend(sums)
+                if len(rest):
+                    of = batch["row"].to_numpy()[done + rest["text"].to_numpy()]
+                    keys = [b" run %d" % run for run in rest["run"]]
+                    yield pd.DataFrame({"row": of, "token": keys, "times": rest["times"], "n_known": 0, "base_score": 0.0}).reindex(columns=columns)
+                done += len(portion)
             rows, rare = [], []
             for row, doc_id, text, score in zip(batch["row"], batch["doc_id"], batch["text"], by_tree, strict=True):
                 found, n_known, by_token = Counter(tokens(text)), 0, 0.0
@@ -210,25 +208,28 @@ def text_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
                         n_known += count
                         by_token += count * base[token]
                     else:
-                        rare.append((row, token, count))
-                rows.append((row, b" %d" % row, 0, doc_id, found.total(), n_known, by_token, score))
+                        rare.append((row, token, count, 0.0))
+                rows.append((row, b" %d" % row, 0, score, doc_id, found.total(), n_known, by_token))
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
             for i in range(0, len(rare), 200_000):
-                yield pd.DataFrame(rare[i : i + 200_000], columns=columns[:3]).reindex(columns=columns)
+                yield pd.DataFrame(rare[i : i + 200_000], columns=columns[:4]).reindex(columns=columns)
 
-    columns = ["row", "token", "times", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-    schema = "row long, token binary, times long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+    columns = ["row", "token", "times", "score", "doc_id", "n_tokens", "n_known", "base_score"]
+    schema = "row long, token binary, times long, score double, doc_id long, n_tokens long, n_known long, base_score double"
     read = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(score, schema)
+    run_key = F.concat(F.lit(" run "), F.col("run").cast("string")).cast("binary")
+    other_runs = tree.where(~common_run).select(run_key.alias("token"), F.lit(None).cast("long").alias("count"), "run_score")
+    known = counted.withColumn("run_score", F.lit(None).cast("double")).unionByName(other_runs)
     count = F.coalesce("count", F.lit(0))
     return (
-        read.join(counted, "token", "left")
+        read.join(known, "token", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("n_tokens").alias("n_tokens"),
             F.sum(F.coalesce("n_known", F.when(count > 0, F.col("times")).otherwise(0))).alias("n_known"),
             F.sum(F.coalesce("base_score", F.col("times") * F.log10((count + 0.1) / F.lit(least)))).alias("base_score"),
-            F.max("score").alias("score"),
+            F.sum(F.coalesce("score", F.col("times") * F.col("run_score"))).alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
     )

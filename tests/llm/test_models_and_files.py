@@ -48,13 +48,50 @@ def test_base_scores_match_a_plain_count(spark, texts, documents, monkeypatch):
 
 
 def test_suffix_tree_gives_probabilities_and_learns(spark, documents):
-    tree = suffix_tree.grow(suffix_tree.count_letters(documents))
-    known = 10.0 ** tree.scores[:, :-1].astype(float)
-    assert known.sum(axis=1).max() < 1.001  # the rest is for letters never seen
-    seen, turned = tree.text_scores([b"karlosta kasta\n", b"atsak atsolrak\n"])
-    assert seen > turned
+    other = spark.createDataFrame([("karlosta kasta", False), ("atsak atsolrak", False)], "text string, learn boolean")
+    counts = suffix_tree.count_letters(documents.select("text", F.lit(True).alias("learn")).unionByName(other))
+    tree = suffix_tree.run_scores(counts).toPandas().sort_values("run")
+    assert (10.0 ** tree["run_score"]).groupby(tree["run"] // 256).sum().max() < 1.001  # the rest is for letters never seen
+    runs, scores = tree["run"].to_numpy(), tree["run_score"].to_numpy()
+    (seen, turned), rest = suffix_tree.sum_scores([b"karlosta kasta\n", b"atsak atsolrak\n"], runs, scores)
+    assert seen > turned and not len(rest)
     one, two = b"karlosta " * 300 + b"\n", b"mi9\n"
-    assert np.allclose(tree.text_scores([one, two]), [tree.text_scores([one])[0], tree.text_scores([two])[0]], rtol=1e-5)
+    alone = [suffix_tree.sum_scores([t], runs, scores)[0][0] for t in (one, two)]
+    assert np.allclose(suffix_tree.sum_scores([one, two], runs, scores)[0], alone, rtol=1e-5)
+
+
+def test_contexts_stay_however_large_the_corpus_is(spark):
+    u, e, q = b"ueq"
+    for total in (10**4, 10**10):
+        counts = [(0, u, total // 100, 0), (0, e, total, 0), (0, q, 50, 0), (1, q << 8 | u, 50, 50)]
+        scores = suffix_tree.run_scores(spark.createDataFrame(counts, "length int, letters long, count long, times long")).collect()
+        assert [r["run"] for r in scores] == [q << 8 | u] and scores[0]["run_score"] > math.log10(0.9)
+
+
+def test_scores_match_a_plain_suffix_tree(spark, texts, documents, monkeypatch):
+    follow = {}
+    split = {i * 3: b"\n" + b" ".join((t or "").encode().lower().split()) + b"\n" for i, t in enumerate(texts)}
+    for i, text in split.items():
+        for at in range(1, len(text)) if zlib.crc32(str(i).encode()) % 10 else ():
+            for n in range(min(at, 5) + 1):
+                follow.setdefault(text[at - n : at], Counter())[text[at]] += 1
+    known = {}
+
+    def likely(context, letter):
+        if (context, letter) not in known:
+            shorter = (lambda x: likely(context[1:], x)) if context else (lambda x: 1 / 256)
+            after = follow.get(context, Counter())
+            seen, kinds = after.total(), len(after)
+            own = seen >= 10 and sum(c * math.log(c / seen / shorter(x)) for x, c in after.items()) >= kinds
+            known[context, letter] = (after[letter] + kinds * shorter(letter)) / (seen + kinds) if own else shorter(letter)
+        return known[context, letter]
+
+    for common in (suffix_tree.COMMON_RUNS, 50, 0):  # all runs at hand, then most or all of them joined
+        monkeypatch.setattr(suffix_tree, "COMMON_RUNS", common)
+        got = rows_by_id(suffix_tree.document_scores(documents))
+        for i, text in split.items():
+            want = sum(math.log10(likely(text[max(0, at - 5) : at], text[at])) for at in range(1, len(text)))
+            assert math.isclose(got[i]["score"], want, rel_tol=1e-6)
 
 
 def test_token_files_round_trip(spark, texts, documents, scratch):
