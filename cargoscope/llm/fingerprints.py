@@ -95,9 +95,11 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     The copy's last quarter (rounded down) is replaced by as many characters
     from the start of the next document by doc_id, or all if it has fewer; the
     last document is followed by the first. Null texts are empty; of repeated
-    ids the smallest text counts. Only the quarters travel between documents.
+    ids the smallest text counts, and a null id is one like any other, before
+    all others. Only the quarters travel between documents.
     """
     docs = one_row_per_key(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
+    docs = docs.withColumn("doc_id", F.struct("doc_id"))  # joins match structs that hold a null, but not nulls
     placed = stored(in_order(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), ["doc_id"]), "document_order")
     n = placed.count()
     after = placed.select(F.pmod(F.col("position") - 1, F.lit(max(n, 1))).alias("position"), F.col("doc_id").alias("next_id"))
@@ -122,7 +124,7 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
         .join(changed, "doc_id")
         .join(following, "next_id")
         .select(
-            "doc_id",
+            "doc_id.doc_id",
             "n_chars",
             "edited_sha256",
             as_text(F.col("lanes")).alias("fingerprint"),

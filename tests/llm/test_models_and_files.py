@@ -139,6 +139,8 @@ def test_odd_and_empty_tables(spark, odd_documents, name):
     ids = Counter(r["doc_id"] for r in rows)
     if name in ("fingerprints", "tokens"):  # by key: one row for each id
         assert set(ids.values()) == {1}
+        wanted = {r["doc_id"] for r in odd_documents.select("doc_id").collect()}
+        assert set(ids) == (wanted if name == "fingerprints" else wanted & set(ids))
     elif name != "licenses":
         assert ids == Counter(r["doc_id"] for r in odd_documents.select("doc_id").collect())
 
