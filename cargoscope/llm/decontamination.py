@@ -129,6 +129,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that aren't contaminated, whole and with all columns."""
-    bad = stored(contamination(documents, benchmark).where("contaminated").select("doc_id"), "contaminated")  # few rows, by measured size
-    return documents.join(bad, "doc_id", "left_anti")
+    """The documents that aren't contaminated, whole and with all columns. Each is judged by its text, whatever its id."""
+    by_text = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    bad = contamination(by_text, benchmark).where("contaminated").select(F.col("doc_id").alias("_text_hash"))
+    bad = stored(bad, "contaminated")  # few rows, by measured size
+    return documents.join(bad, F.xxhash64(documents["text"]) == bad["_text_hash"], "left_anti")

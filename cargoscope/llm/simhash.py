@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoscope.llm.common import has_repeats, smallest_rows, stored
+from cargoscope.llm.common import has_repeats, one_row_per_key, smallest_rows, stored
 from cargoscope.llm.components import connected_components
 
 SHINGLE_WORDS, RADIUS, SEED = 3, 2, 42
@@ -121,21 +121,24 @@ def _shard_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _grouped(documents: DataFrame) -> DataFrame:
-    """doc_id, text_hash, fingerprint and component_id of every document."""
+    """doc_id, text_hash, fingerprint, component_id and linked (the group's smallest fingerprint) of every document."""
     fingerprint = F.pandas_udf(lambda texts: pd.Series([simhash(t) for t in texts], dtype="uint64").astype("int64"), "long")
     printed = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text").alias("print")), "simhash")
-    nodes = stored(printed.groupBy("print").agg(F.min("doc_id").alias("node")), "simhash_nodes")
+    nodes = stored(printed.groupBy("print").agg(F.min("doc_id").alias("least_id")), "simhash_nodes")
 
     masks = np.array([2**64 - 1 - (0xFF << 8 * i | 0xFF << 8 * j) for i, j in combinations(range(8), 2)], np.uint64).view(np.int64).tolist()
     shards = F.explode(F.array(*[F.struct(F.lit(k).alias("bytes"), F.col("print").bitwiseAND(F.lit(m)).alias("rest")) for k, m in enumerate(masks)]))
-    sent = nodes.where("node is not null").select("print", "node", shards.alias("shard"))
+    sent = nodes.select("print", F.col("print").alias("node"), shards.alias("shard"))
     members = sent.groupBy("shard").agg(F.collect_list(F.struct("print", "node")).alias("members")).where(F.size("members") > 1)
     links = members.select("members").mapInPandas(_shard_links, "a long, b long")
     components = connected_components(links)
 
-    of_print = nodes.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    linked = components.select(F.col("node").alias("print"), "component")
+    of_print = stored(nodes.join(linked, "print", "left").select("print", "least_id", F.coalesce("component", "print").alias("linked")), "simhash_groups")
+    ids = of_print.groupBy("linked").agg(F.min("least_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
-    return printed.join(of_print, "print").select("doc_id", "text_hash", digits.alias("fingerprint"), "component_id")
+    groups = of_print.join(ids, "linked").select("print", "linked", "component_id")
+    return printed.join(groups, "print").select("doc_id", "text_hash", digits.alias("fingerprint"), "component_id", "linked")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -147,19 +150,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     columns other than doc_id and text are ignored. Documents without a doc_id
     that link to none with one have no component_id.
     """
-    return _grouped(documents).drop("text_hash")
+    return _grouped(documents).drop("text_hash", "linked")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, whole and with all columns.
 
     Of rows that repeat this doc_id the smallest stays. Rows without a doc_id
-    can't stand for a group and are all kept.
+    stand only for groups in which no row has one.
     """
-    standing = _grouped(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"), "text_hash")
+    grouped = _grouped(documents)
+    standing = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"), "text_hash")
     standing = stored(standing, "standing_documents")  # its measured size tells Spark whether texts must be shuffled
     same = (documents["doc_id"] == standing["kept_id"]) & (F.xxhash64(documents["text"]) == standing["text_hash"])
     kept = documents.join(standing, same, "left_semi")
     if has_repeats(standing, "kept_id"):
         kept = smallest_rows(kept, "doc_id")
-    return kept.unionByName(documents.where("doc_id is null"))
+    without_id = stored(grouped.where("component_id is null").groupBy("linked").agg(F.min("text_hash").alias("_text_hash")), "standing_without_id")
+    if without_id.isEmpty():
+        return kept
+    others = documents.where("doc_id is null").withColumn("_text_hash", F.xxhash64("text")).join(without_id, "_text_hash", "left_semi")
+    return kept.unionByName(one_row_per_key(others, "_text_hash").drop("_text_hash"))

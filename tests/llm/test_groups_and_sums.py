@@ -49,11 +49,18 @@ def test_one_document_of_each_group_stays(spark, odd_documents):
     kept = simhash.without_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     ids = Counter(r["doc_id"] for r in kept.select("doc_id").collect())
-    assert ids.pop(None) == 2 and set(ids.values()) == {1}
+    assert ids.pop(None) == 1 and set(ids.values()) == {1}  # the empty text without an id has copies with one
     groups = simhash.near_duplicates(odd_documents).where("component_id is not null").select("component_id").distinct().count()
     assert len(ids) == groups
 
 
+def test_copies_without_an_id_are_dropped(spark):
+    alone, shared = "words that only rows without an id have " * 5, "a text which also comes with an id " * 5
+    docs = table(spark, [(None, alone, "a"), (None, alone, "a"), (None, alone, "b"), (None, shared, "a"), (7, shared, "a"), (9, shared, "b")])
+    kept = simhash.without_near_duplicates(docs).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == [(7, shared), (None, alone)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
