@@ -58,7 +58,7 @@ def _frequencies(documents: DataFrame, windows: dict) -> Counter:
 
 
 def _search(documents: DataFrame, windows: dict, many: Counter) -> DataFrame:
-    """For every document with a hit: key, spans (merged, in words) and items found."""
+    """For every document: row, doc_id, n_words, hits (places of words) and items found."""
     prefix: dict = defaultdict(lambda: defaultdict(dict))
     for window, items in windows.items():
         n = min(SHINGLE, len(window))
@@ -77,16 +77,16 @@ def _search(documents: DataFrame, windows: dict, many: Counter) -> DataFrame:
                         if shingle in index:
                             for (at, length), candidates in index[shingle].items():
                                 start = place - at
-                                if 0 <= start <= len(words) - length and (found := candidates.get(tuple(words[start : start + length]))):
+                                if 0 <= start <= len(words) - length and (found := candidates.get(tuple(words[start : start + length]))) is not None:
                                     spans.add((start, start + length))
                                     items.update(found)
                 hit = np.zeros(len(words), bool)
                 for start, end in spans:
                     hit[start:end] = True
                 rows.append((len(words), np.flatnonzero(hit).tolist(), sorted(items)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], **dict(zip(("n_words", "hits", "items"), map(list, zip(*rows, strict=True)), strict=True))} if rows else {"doc_id": [], "n_words": [], "hits": [], "items": []})
+            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], **dict(zip(("n_words", "hits", "items"), map(list, zip(*rows, strict=True)), strict=True))} if rows else {"row": [], "doc_id": [], "n_words": [], "hits": [], "items": []})
 
-    return documents.select("doc_id", "text").mapInPandas(search, "doc_id long, n_words long, hits array<int>, items array<string>")
+    return documents.select("row", "doc_id", "text").mapInPandas(search, "row long, doc_id long, n_words long, hits array<int>, items array<string>")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -95,27 +95,30 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_hit (words inside a window's occurrence), n_items
     and items_sha256 (of the items found, sorted and joined by commas), and
     contaminated: hits make up a twentieth of the words or more. Null texts
-    have no words and items without words are never found. With an empty
-    benchmark nothing is hit. Ids may repeat in either table: each document row
-    gets its own result, unless the benchmark is so long that it takes several
-    passes, when rows with one id are taken together.
+    have no words and items without words are never found. Items without an id
+    are searched and hit like others, but have no name to count or list. With
+    an empty benchmark nothing is hit. Ids may repeat in either table: each
+    document row gets its own result.
     """
     chars = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = 1 + chars // BLOCK_CHARS
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if passes > 1:
+        rows = stored(rows, "numbered_documents")  # so that a row has the same number in every pass
     found = []
     for part in range(passes):
-        block = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part).select(F.col("item_id").cast("string"), "text")
+        block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).select(F.col("item_id").cast("string"), "text")
         windows: dict = defaultdict(set)
-        for item, text in block.where("item_id is not null").toLocalIterator():
+        for item, text in block.toLocalIterator():
             for window in _windows(plain_words(text)):
-                windows[window].add(item)
-        found.append(_search(documents, dict(windows), _frequencies(documents, windows)))
+                windows[window].update([] if item is None else [item])
+        found.append(_search(rows, dict(windows), _frequencies(rows, windows)))
     hits = found[0]
     for more in found[1:]:
         hits = hits.unionByName(more)
     if passes > 1:
         together = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-        hits = hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), together("hits"), together("items"))
+        hits = hits.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), together("hits"), together("items"))
     names = F.array_join(F.array_sort("items"), ",")
     n_hit = F.size("hits").cast("long")
     return hits.select(
