@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoscope.llm.common import WORD, in_order, stored
+from cargoscope.llm.common import SPACE, WORD, in_order, stored
 
 #: Weights by the rank of the source's name, repeating.
 WEIGHTS = (3, 1, 2)
@@ -71,16 +71,12 @@ def draw_slots(sources: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return slots.select(shard.alias("shard"), "rank", "slot", permuted(F.col("slot"), F.col("blocks"), F.col("rank")).alias("block"))
 
 
-def mix_documents(documents: DataFrame, block_words: int = 64, shards: int = 64) -> DataFrame:
-    """How many words of each document the mix takes: doc_id, size, source_size, target, taken.
-
-    A document's size is its number of words (null text: none). Documents are
-    packed by source and doc_id, so repeated runs give the same mix. Documents
-    without words take none. Documents without a source form a source of their
-    own. Other columns of the input are ignored.
-    """
-    sized = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    packed = in_order(sized, [F.col("source").asc_nulls_last(), F.col("doc_id"), F.col("size")], "size")
+def _packed(documents: DataFrame, block_words: int, texts: bool) -> tuple[DataFrame, DataFrame]:
+    """Documents in packing order with their places in their source, and the sources with targets, blocks and slots."""
+    sized = documents.select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *(["text"] if texts else [])
+    )
+    packed = in_order(sized, [F.col("source").asc_nulls_last(), F.col("doc_id"), F.col("size"), *(["text"] if texts else [])], "size")
     packed = stored(packed, "packed")
     sizes = packed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("source_start"))
     sizes = stored(sizes, "source_sizes")
@@ -96,16 +92,55 @@ def mix_documents(documents: DataFrame, block_words: int = 64, shards: int = 64)
     )
     # the stored table's size tells Spark whether it may be broadcast
     rows = packed.join(sources, same(packed, sources)).select(
-        "position", "doc_id", "size", sources["source_size"], "target", "rank", (F.col("before") - F.col("source_start")).alias("start")
+        "position", "doc_id", "size", packed["source"], sources["source_size"], "target", "rank",
+        (F.col("before") - F.col("source_start")).alias("start"), *(["text"] if texts else []),
     )
+    return rows, sources
+
+
+def _dealt(rows: DataFrame, sources: DataFrame, block_words: int, shards: int, texts: bool) -> DataFrame:
+    """The mix: shard, slot, source, parts (of the slot's block, in order: position of the document, words, text)."""
     end = F.col("start") + F.col("size")
-    parts = rows.where("size > 0").select(
-        "position", "rank", "start", end.alias("end"), F.explode(F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}"))).alias("block")
-    )
-    words = F.least(F.col("end"), (F.col("block") + 1) * block_words) - F.greatest(F.col("start"), F.col("block") * block_words)
-    uses = draw_slots(sources, shards).groupBy("rank", "block").agg(F.count("*").alias("uses"))
+    numbers = F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}"))
+
+    def part(block: Column, words: Column) -> Column:
+        first = F.greatest(F.col("start"), block * block_words)
+        n = F.least(end, (block + 1) * block_words) - first
+        text = [F.array_join(F.slice(words, (first - F.col("start") + 1).cast("int"), n.cast("int")), " ").alias("text")] if texts else []
+        return F.struct(block.alias("block"), F.struct("position", n.alias("words"), *text).alias("part"))
+
+    words = F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "") if texts else F.lit(0)
+    # one evaluation of the words for all blocks
+    cut = F.element_at(F.transform(F.array(words), lambda ws: F.transform(numbers, lambda b: part(b, ws))), 1)
+    parts = rows.where("size > 0").select("rank", "source", F.explode(cut).alias("cut")).select("rank", "source", "cut.*")
+    blocks = parts.groupBy("rank", "block").agg(F.first("source").alias("source"), F.array_sort(F.collect_list("part")).alias("parts"))
     # slots are generated from a few rows, by which Spark would take their table for a small one
-    taken = parts.join(uses.hint("merge"), ["rank", "block"]).groupBy("position").agg(F.sum(words * F.col("uses")).alias("taken"))
+    return blocks.join(draw_slots(sources, shards).hint("merge"), ["rank", "block"]).select("shard", "slot", "source", "parts")
+
+
+def mixed_blocks(documents: DataFrame, block_words: int = 64, shards: int = 64) -> DataFrame:
+    """The mix itself, a row for each slot: shard, slot (its number in the source), source, text (a block's words).
+
+    A source's last block can be shorter than the others.
+    """
+    mix = _dealt(*_packed(documents, block_words, True), block_words, shards, True)
+    return mix.select("shard", "slot", "source", F.array_join("parts.text", " ").alias("text"))
+
+
+def mix_documents(documents: DataFrame, block_words: int = 64, shards: int = 64, texts: bool = True) -> DataFrame:
+    """How many words of each document the mix takes: doc_id, size, source_size, target, taken.
+
+    The mix is dealt and stored, and the words are counted in it; without
+    `texts` it is dealt by numbers of words only, for the same counts. A
+    document's size is its number of words (null text: none). Documents are
+    packed by source and doc_id, so repeated runs give the same mix. Documents
+    without words take none. Documents without a source form a source of their
+    own. Other columns of the input are ignored.
+    """
+    rows, sources = _packed(documents, block_words, texts)
+    mix = _dealt(rows, sources, block_words, shards, texts)
+    mix = stored(mix, "mix") if texts else mix
+    taken = mix.select(F.explode("parts").alias("part")).groupBy("part.position").agg(F.sum("part.words").alias("taken"))
     return rows.join(taken, "position", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
@@ -121,6 +156,6 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """
     chance = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), "doc_id"), 11) / F.lit(2.0**53)
     copies = F.floor(F.max(F.col("taken") / F.col("size")) + chance).cast("int")
-    times = mix_documents(documents).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(copies.alias("_copies")).where("_copies > 0")
+    times = mix_documents(documents, texts=False).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(copies.alias("_copies")).where("_copies > 0")
     repeated = documents.join(times, documents["doc_id"].eqNullSafe(times["_id"]))
     return repeated.select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")

@@ -130,3 +130,18 @@ def test_mix_meets_targets_and_repeats_no_document_often(spark):
     assert (mix["taken"] <= 2 * mix["size"]).all() and len(mix) == len(rows)
     again = mixing.mix_documents(docs.repartition(5), block_words=16).toPandas()
     assert dict(zip(mix["doc_id"], mix["taken"], strict=True)) == dict(zip(again["doc_id"], again["taken"], strict=True))
+
+
+def test_mixed_blocks_hold_the_words_taken(spark):
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(i % 50)), "abc"[i % 3]) for i in range(300)]
+    docs = table(spark, rows)
+    blocks = mixing.mixed_blocks(docs, block_words=16, shards=8).collect()
+    assert {r["shard"] for r in blocks} == set(range(8)) and len({(r["source"], r["slot"]) for r in blocks}) == len(blocks)
+    words = Counter(w.split("w")[0] for r in blocks for w in r["text"].split(" "))
+    for texts in (True, False):
+        taken = {f"d{r['doc_id']}": r["taken"] for r in mixing.mix_documents(docs, block_words=16, texts=texts).collect() if r["taken"]}
+        assert taken == words
+    for source in "abc":
+        packed = " ".join(t for _, t, s in rows if s == source and t).split(" ")
+        want = {" ".join(packed[i : i + 16]) for i in range(0, len(packed), 16)}
+        assert {r["text"] for r in blocks if r["source"] == source} <= want
