@@ -1,6 +1,6 @@
 """Mix text sources to target weights.
 
-Each source's words are packed, in document order, into blocks of fixed length.
+Each source's words are packed into blocks of fixed length.
 Target weights become a number of slots for each source. A slot falls into an
 output shard at random, so each shard's counts of the sources are multinomial
 draws, while the totals over all shards meet the targets exactly. The slots of
@@ -21,6 +21,8 @@ WEIGHTS = (3, 1, 2)
 _STRIDES = (1_000_003, 1_000_033, 1_000_037, 1_000_039)
 #: Slots that one generated row stands for.
 _CHUNK = 65_536
+#: Words in a bin, about.
+_BIN_WORDS = 65_536
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -71,91 +73,127 @@ def draw_slots(sources: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return slots.select(shard.alias("shard"), "rank", "slot", permuted(F.col("slot"), F.col("blocks"), F.col("rank")).alias("block"))
 
 
-def _packed(documents: DataFrame, block_words: int, texts: bool) -> tuple[DataFrame, DataFrame]:
-    """Documents in packing order with their places in their source, and the sources with targets, blocks and slots."""
-    sized = documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *(["text"] if texts else [])
-    )
-    packed = in_order(sized, [F.col("source").asc_nulls_last(), F.col("doc_id"), F.col("size"), *(["text"] if texts else [])], "size")
-    packed = stored(packed, "packed")
-    sizes = packed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("source_start"))
-    sizes = stored(sizes, "source_sizes")
-    blocks = F.ceil(F.col("source_size") / block_words)
-    slots = F.when(F.col("source_size") > 0, F.round(F.col("target") * blocks / F.col("source_size"))).otherwise(0)
-    targets = source_targets(sizes.select("source", "source_size"))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    sources = stored(
-        targets.join(sizes, same(targets, sizes))
-        .select(targets["source"], targets["source_size"], "source_start", "rank", "target")
-        .withColumns({"blocks": blocks.cast("long"), "slots": slots.cast("long")}),
-        "sources",
-    )
-    # the stored table's size tells Spark whether it may be broadcast
-    rows = packed.join(sources, same(packed, sources)).select(
-        "position", "doc_id", "size", packed["source"], sources["source_size"], "target", "rank",
-        (F.col("before") - F.col("source_start")).alias("start"), *(["text"] if texts else []),
+def _placed(documents: DataFrame, sources: DataFrame, *more: str) -> DataFrame:
+    """Documents with words, by source and bin: rank, bin, doc_id, size, mark.
+
+    A source's documents are dealt into bins by their id and text. Each bin is
+    packed by itself, so that no source is ordered as a whole.
+    """
+    mine = documents["source"].eqNullSafe(sources["source"])
+    chosen = F.pmod(F.xxhash64("doc_id", "mark"), "bins")  # the stored table's size tells Spark whether sources may be broadcast
+    return documents.where("size > 0").join(sources, mine).select("rank", chosen.alias("bin"), "doc_id", "size", "mark", *more)
+
+
+def _starts() -> Column:
+    """Number of words before a document in its bin. Documents that tie are copies of each other."""
+    earlier = Window.partitionBy("rank", "bin").orderBy("doc_id", "size", "mark").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start")
+
+
+def _with_sizes(documents: DataFrame, *more: str) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return documents.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("mark"), *more)
+
+
+def _planned(sized: DataFrame, block_words: int, shards: int) -> tuple[DataFrame, DataFrame]:
+    """The sources with their targets and bins, and the slots of the mix with the blocks that fill them.
+
+    Blocks are numbered through a source's bins; the last block of a bin may be
+    shorter than the others.
+    """
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source_sizes")
+    bins = F.greatest(F.ceil(F.col("source_size") / _BIN_WORDS), F.lit(1)).alias("bins")
+    sources = stored(source_targets(sizes).select("*", bins), "sources")
+    binned = _placed(sized, sources).groupBy("rank", "bin").agg(F.ceil(F.sum("size") / block_words).alias("size"))
+    binned = stored(in_order(binned, ["rank", "bin"], "size"), "bins")
+    totals = binned.groupBy("rank").agg(F.min("before").alias("first"), F.sum("size").alias("blocks"))
+    wanted = F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")
+    totals = stored(sources.join(totals, "rank").select("rank", "first", "blocks", wanted.alias("slots")), "slots")
+    numbered = binned.join(totals, "rank").select(
+        "rank", "bin", F.posexplode(F.sequence(F.col("before") - F.col("first"), F.col("before") - F.col("first") + F.col("size") - 1)).alias("block", "number")
     )
-    return rows, sources
+    # slots and blocks are generated from few rows, by which Spark would take their tables for small ones
+    slots = draw_slots(totals, shards).withColumnRenamed("block", "number").hint("merge")
+    return sources, numbered.join(slots, ["rank", "number"]).select("rank", "bin", "block", "shard", "slot")
+
 
+def _dealt(sized: DataFrame, sources: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
+    """The mix: shard, slot, rank, bin, parts (of the slot's block, in order: start of the document, words, text if given).
 
-def _dealt(rows: DataFrame, sources: DataFrame, block_words: int, shards: int, texts: bool) -> DataFrame:
-    """The mix: shard, slot, source, parts (of the slot's block, in order: position of the document, words, text)."""
+    Documents and slots meet in their bins, so texts are shuffled once.
+    """
+    text = [c for c in sized.columns if c == "text"]
+    both = _placed(sized, sources, *text).unionByName(slots.withColumn("size", F.lit(0).cast("long")), allowMissingColumns=True)
+    rows = both.repartition("rank", "bin").select("rank", "bin", "size", *text, "block", "shard", "slot", _starts())
     end = F.col("start") + F.col("size")
     numbers = F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}"))
 
     def part(block: Column, words: Column) -> Column:
         first = F.greatest(F.col("start"), block * block_words)
         n = F.least(end, (block + 1) * block_words) - first
-        text = [F.array_join(F.slice(words, (first - F.col("start") + 1).cast("int"), n.cast("int")), " ").alias("text")] if texts else []
-        return F.struct(block.alias("block"), F.struct("position", n.alias("words"), *text).alias("part"))
+        cut = [F.array_join(F.slice(words, (first - F.col("start") + 1).cast("int"), n.cast("int")), " ").alias("text")] if text else []
+        return F.struct(block.cast("int").alias("block"), F.struct("start", n.alias("words"), *cut).alias("part"), F.lit(None).cast(use).alias("use"))
 
-    words = F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "") if texts else F.lit(0)
+    use = "struct<shard: int, slot: bigint>"
+    words = F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "") if text else F.lit(0)
     # one evaluation of the words for all blocks
-    cut = F.element_at(F.transform(F.array(words), lambda ws: F.transform(numbers, lambda b: part(b, ws))), 1)
-    parts = rows.where("size > 0").select("rank", "source", F.explode(cut).alias("cut")).select("rank", "source", "cut.*")
-    blocks = parts.groupBy("rank", "block").agg(F.first("source").alias("source"), F.array_sort(F.collect_list("part")).alias("parts"))
-    # slots are generated from a few rows, by which Spark would take their table for a small one
-    return blocks.join(draw_slots(sources, shards).hint("merge"), ["rank", "block"]).select("shard", "slot", "source", "parts")
+    parts = F.element_at(F.transform(F.array(words), lambda ws: F.transform(numbers, lambda b: part(b, ws))), 1)
+    nothing = F.lit(None).cast(f"struct<start: bigint, words: bigint{', text: string' if text else ''}>")
+    slot = F.array(F.struct("block", nothing.alias("part"), F.struct("shard", "slot").cast(use).alias("use")))
+    cut = rows.select("rank", "bin", F.explode(F.when(F.col("slot").isNull(), parts).otherwise(slot)).alias("cut")).select("rank", "bin", "cut.*")
+    blocks = cut.groupBy("rank", "bin", "block").agg(F.array_sort(F.collect_list("part")).alias("parts"), F.collect_list("use").alias("uses"))
+    return blocks.select("rank", "bin", "parts", F.explode("uses").alias("use")).select("use.*", "rank", "bin", "parts")
 
 
 def mixed_blocks(documents: DataFrame, block_words: int = 64, shards: int = 64) -> DataFrame:
     """The mix itself, a row for each slot: shard, slot (its number in the source), source, text (a block's words).
 
-    A source's last block can be shorter than the others.
+    A source's documents are packed in bins; the last block of a bin can be
+    shorter than the others.
     """
-    mix = _dealt(*_packed(documents, block_words, True), block_words, shards, True)
-    return mix.select("shard", "slot", "source", F.array_join("parts.text", " ").alias("text"))
+    sources, slots = _planned(stored(_with_sizes(documents), "sizes"), block_words, shards)
+    mix = _dealt(_with_sizes(documents, "text"), sources, slots, block_words)
+    return mix.join(sources, "rank").select("shard", "slot", "source", F.array_join("parts.text", " ").alias("text"))
+
 
+def _taken(documents: DataFrame, block_words: int, shards: int, texts: bool) -> DataFrame:
+    sized = stored(_with_sizes(documents), "sizes")
+    sources, slots = _planned(sized, block_words, shards)
+    mix = _dealt(_with_sizes(documents, "text") if texts else sized, sources, slots, block_words)
+    mix = stored(mix, "mix", compression="zstd") if texts else mix
+    taken = mix.select("rank", "bin", F.explode("parts").alias("part")).groupBy("rank", "bin", "part.start").agg(F.sum("part.words").alias("taken"))
+    rows = _placed(sized, sources).select("rank", "doc_id", "size", "mark", "bin", _starts())
+    none = sized.where("size = 0").join(sources, sized["source"].eqNullSafe(sources["source"])).select("rank", "doc_id", "size", "mark")
+    counted = rows.join(taken, ["rank", "bin", "start"], "left").drop("bin", "start").unionByName(none, allowMissingColumns=True)
+    return counted.join(sources, "rank").select("doc_id", "mark", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
-def mix_documents(documents: DataFrame, block_words: int = 64, shards: int = 64, texts: bool = True) -> DataFrame:
+
+def mix_documents(documents: DataFrame, block_words: int = 64, shards: int = 64) -> DataFrame:
     """How many words of each document the mix takes: doc_id, size, source_size, target, taken.
 
-    The mix is dealt and stored, and the words are counted in it; without
-    `texts` it is dealt by numbers of words only, for the same counts. A
-    document's size is its number of words (null text: none). Documents are
-    packed by source and doc_id, so repeated runs give the same mix. Documents
-    without words take none. Documents without a source form a source of their
-    own. Other columns of the input are ignored.
+    The mix is dealt and stored, and the words are counted in it. A document's
+    size is its number of words (null text: none). Documents are packed by
+    source and id, so repeated runs give the same mix. Documents without words
+    take none. Documents without a source form a source of their own. Each row
+    counts by itself, also if it repeats another or has no id. Other columns of
+    the input are ignored.
     """
-    rows, sources = _packed(documents, block_words, texts)
-    mix = _dealt(rows, sources, block_words, shards, texts)
-    mix = stored(mix, "mix") if texts else mix
-    taken = mix.select(F.explode("parts").alias("part")).groupBy("part.position").agg(F.sum("part.words").alias("taken"))
-    return rows.join(taken, "position", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
-    )
+    return _taken(documents, block_words, shards, True).drop("mark")
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix as whole documents: a document comes as often as the mix takes its words, none to twice.
 
-    Where that isn't a whole number, the document's id decides by chance, so
-    that each source's words come near its target. Documents without words are
-    left out. Rows that share a doc_id (or have none) come equally often. All
-    columns are kept.
+    Where that isn't a whole number, chance decides, drawn from the document's
+    id and text, so that each source's words come near its target. Rows equal
+    in both share what the mix takes of them, each with a draw of its own.
+    Documents without words are left out. All columns are kept.
     """
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), "doc_id"), 11) / F.lit(2.0**53)
-    copies = F.floor(F.max(F.col("taken") / F.col("size")) + chance).cast("int")
-    times = mix_documents(documents, texts=False).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(copies.alias("_copies")).where("_copies > 0")
-    repeated = documents.join(times, documents["doc_id"].eqNullSafe(times["_id"]))
-    return repeated.select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    share = F.sum(F.col("taken") / F.col("size")) / F.count("*")
+    times = _taken(documents, 64, 64, False).where("size > 0").groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
+    times = times.agg(share.alias("_share"), F.count("*").alias("_rows")).where("_share > 0")
+    repeated = documents.join(times, documents["doc_id"].eqNullSafe(times["_id"]) & (F.xxhash64(documents["text"]) == times["_mark"]))
+    fixed = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), "_id", "_mark"), 11) / F.lit(2.0**53)
+    copies = F.floor(F.col("_share") + F.when(F.col("_rows") == 1, fixed).otherwise(F.rand(7))).cast("int")
+    times = repeated.select(*[documents[c] for c in documents.columns], copies.alias("_copies")).where("_copies > 0")
+    return times.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copy", "_copies")

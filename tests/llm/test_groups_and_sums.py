@@ -138,10 +138,30 @@ def test_mixed_blocks_hold_the_words_taken(spark):
     blocks = mixing.mixed_blocks(docs, block_words=16, shards=8).collect()
     assert {r["shard"] for r in blocks} == set(range(8)) and len({(r["source"], r["slot"]) for r in blocks}) == len(blocks)
     words = Counter(w.split("w")[0] for r in blocks for w in r["text"].split(" "))
-    for texts in (True, False):
-        taken = {f"d{r['doc_id']}": r["taken"] for r in mixing.mix_documents(docs, block_words=16, texts=texts).collect() if r["taken"]}
-        assert taken == words
-    for source in "abc":
+    taken = {f"d{r['doc_id']}": r["taken"] for r in mixing.mix_documents(docs, block_words=16).collect() if r["taken"]}
+    assert taken == words
+    for source in "abc":  # this little fits into one bin for each source
         packed = " ".join(t for _, t, s in rows if s == source and t).split(" ")
         want = {" ".join(packed[i : i + 16]) for i in range(0, len(packed), 16)}
         assert {r["text"] for r in blocks if r["source"] == source} <= want
+
+
+def test_mix_of_several_bins_keeps_every_word_in_its_place(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BIN_WORDS", 500)
+    sizes = [40 + i % 90 for i in range(300)]
+    docs = table(spark, [(i, " ".join(f"d{i}w{k}" for k in range(n)), "ab"[i % 2]) for i, n in enumerate(sizes)])
+    blocks = mixing.mixed_blocks(docs, block_words=16).collect()
+    full = sum(len(r["text"].split(" ")) == 16 for r in blocks)
+    assert full > 0.9 * len(blocks)
+    for r in blocks:
+        words = [tuple(map(int, w[1:].split("w"))) for w in r["text"].split(" ")]
+        for (doc, place), (following, next_place) in zip(words, words[1:]):
+            assert next_place == place + 1 if following == doc else (place, next_place) == (sizes[doc] - 1, 0)
+    words = Counter(int(w[1:].split("w")[0]) for r in blocks for w in r["text"].split(" "))
+    assert words == {r["doc_id"]: r["taken"] for r in mixing.mix_documents(docs, block_words=16).collect() if r["taken"]}
+
+
+def test_rows_without_an_id_are_mixed_to_the_target(spark):
+    docs = table(spark, [(None, "some words that all rows share", "a")] * 150 + [(None, f"words of row {i} alone", "a") for i in range(150)])
+    got = mixing.mixed_documents(docs)
+    assert got.columns == docs.columns and 400 < got.count() < 500
