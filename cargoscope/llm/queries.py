@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoscope.llm import decontamination, fingerprints, licenses, mixing, quality, secrets, sharding, simhash, suffix_tree, token_files
+from cargoscope.llm import (
+    centroids,
+    decontamination,
+    fingerprints,
+    licenses,
+    mixing,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    suffix_tree,
+    token_files,
+    web_archives,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +65,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.document_tokens(_table(spark, folder, "documents"), tokenizer)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return web_archives.archived_pages(_table(spark, folder, "pages"))
