@@ -109,7 +109,8 @@ def _planned(sized: DataFrame, block_words: int, shards: int) -> tuple[DataFrame
     totals = binned.groupBy("rank").agg(F.min("before").alias("first"), F.sum("size").alias("blocks"))
     wanted = F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")
     totals = stored(sources.join(totals, "rank").select("rank", "first", "blocks", wanted.alias("slots")), "slots")
-    numbered = binned.join(totals, "rank").select(
+    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a few bins stand for many blocks
+    numbered = binned.repartition(partitions, "rank", "bin").join(totals, "rank").select(
         "rank", "bin", F.posexplode(F.sequence(F.col("before") - F.col("first"), F.col("before") - F.col("first") + F.col("size") - 1)).alias("block", "number")
     )
     # slots and blocks are generated from few rows, by which Spark would take their tables for small ones
