@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,14 +25,6 @@ def fractional_days(later_ts: Column, earlier_date: Column) -> Column:
 MICROS_PER_DAY = 86_400_000_000
 
 
-def as_date(value: str | dt.date) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
-
-
-def as_timestamp(value: str | dt.datetime) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
-
-
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.operators import deletes, integrity, keys, mutate, rules
-from cargoscope.plans import analytics, facts, loading, refresh, reports, static, trends
+from cargoscope.plans import analytics, facts, loading, patterns, refresh, repairs, reports, static, trends
 from cargoscope.plans.warehouse import Warehouse, open_warehouse
 from cargoscope.plans.warehouse import build_warehouse as run_build
 from cargoscope.plans.warehouse import errors_by_run as build_errors_by_run
@@ -28,7 +28,7 @@ from cargoscope.session import scratch_path, work_dir
 from cargoscope.sources import csv as csv_io
 from cargoscope.sources import export
 from cargoscope.sources import tables as tables_mod
-from cargoscope.sources.store import TableStore, path_exists
+from cargoscope.sources.store import TableStore
 from cargoscope.sources.tables import read_tables, readable_tables, source_state
 
 AS_OF = dt.date(2026, 6, 1)
@@ -47,7 +47,7 @@ def _code_fingerprint() -> str:
     digest = hashlib.sha1()
     root = Path(__file__).parent
     for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+        if path.suffix in (".py", ".sql") and not {"__pycache__", "llm"} & set(path.parts):  # the warehouse uses nothing from llm
             digest.update(str(path.relative_to(root)).encode())
             digest.update(path.read_bytes())
     return digest.hexdigest()[:12]
@@ -57,23 +57,25 @@ CODE_VERSION = _code_fingerprint()
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """Where the warehouse built from the present files of `source_dir` by this code version lives.
-
-    A stopped build is resumed there by the next session; a change to the
-    source files or the code starts a fresh folder.
-    """
+    """Where the warehouse of `source_dir` lives, with the error log of all its builds."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/cargoscope/warehouse/{digest}-{CODE_VERSION}-{source_state(spark, source_dir)}"
+    return f"{work_dir(spark)}/cargoscope/warehouse/{digest}"
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse built from `source_dir`: reused as long as the source files are the same."""
+    """The warehouse built from `source_dir`: reused as long as the source files and the code are the same.
+
+    Otherwise it is reloaded in place, which keeps the lookups and the error
+    log. A stopped build is resumed by the next session.
+    """
     with _lock:
-        root = warehouse_root(spark, source_dir)
-        wh = _built.get(root)
+        root, state = warehouse_root(spark, source_dir), f"{CODE_VERSION}-{source_state(spark, source_dir)}"
+        wh = _built.get(f"{root}/{state}")
         if wh is None or wh.spark is not spark:
-            wh = open_warehouse(spark, root) or run_build(spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW)
-            _built[root] = wh
+            wh = open_warehouse(spark, root, state) or run_build(
+                spark, sources(spark, source_dir), root, as_of=AS_OF, now=NOW, source_state=state
+            )
+            _built[f"{root}/{state}"] = wh
         return wh
 
 
@@ -378,6 +380,28 @@ def apply_client_revisions_optimistic(spark: SparkSession, source_dir: str) -> D
     return outcomes
 
 
+def repair_and_reload_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mend what the build rejected, rebuild from the repaired tables, and tell which rows are still rejected.
+
+    The new build's tables and its part of the error log lie beside the first's.
+    """
+    before = warehouse(spark, source_dir)
+    root, state = before.root, f"{CODE_VERSION}-{source_state(spark, source_dir)}-repaired"
+    with _lock:
+        after = open_warehouse(spark, root, state)
+        if after is None:
+            store = TableStore(spark, f"{root}/repaired")
+            src = {name: store.write(name, df) for name, df in repairs.repaired_tables(sources(spark, source_dir)).items()}
+            after = run_build(spark, src, root, as_of=AS_OF, now=NOW, source_state=state)
+    return repairs.reject_outcomes(before, after)
+
+
+def merge_duplicate_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge clients that share an email, and point their shipments and invoices to the one that stays."""
+    src = sources(spark, source_dir, ["client_accounts", "shipments", "invoices"])
+    return repairs.merge_duplicate_clients(src, TableStore(spark, scratch_path(spark, "snapshots")), NOW)
+
+
 def _client_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The client dimension with revisions applied as type 2 history, stored beside the warehouse run.
 
@@ -387,13 +411,14 @@ def _client_history(spark: SparkSession, source_dir: str) -> DataFrame:
     redone on the next call.
     """
     wh = warehouse(spark, source_dir)
-    path = f"{wh.root}/runs/{wh.run_id}/client_history-{source_state(spark, source_dir, ['account_revisions'])}"
+    store = TableStore(spark, f"{wh.root}/runs/{wh.run_id}/client_history-{source_state(spark, source_dir, ['account_revisions'])}")
     with _lock:
-        if not path_exists(spark, f"{path}/_SUCCESS"):
+        history = store.read("client_history")
+        if history is None:
             tables = wh.tables()
             revisions = sources(spark, source_dir, ["account_revisions"])["account_revisions"]
-            mutate.scd2_apply(tables["dim_client"], revisions, tables["dim_geography"]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+            history = mutate.update_client_history(store, tables["dim_client"], revisions, tables["dim_geography"])
+    return history
 
 
 def client_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -530,6 +555,21 @@ def warehouse_inventory_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # Further reports on the same tables.
 
 
+def overdue_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combinations of shipment traits that recur among overdue invoices, and how much each raises the overdue rate."""
+    return patterns.overdue_patterns(dwh(spark, source_dir), sources(spark, source_dir, ["shipment_items"])["shipment_items"])
+
+
+def client_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every client scored by how recently, how often and for how much it ships."""
+    return patterns.client_value_segments(dwh(spark, source_dir), AS_OF)
+
+
+def unusual_shipment_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a warehouse or the company shipped far more or less than its season explains."""
+    return patterns.unusual_shipment_months(dwh(spark, source_dir), AS_OF)
+
+
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery events that arrived after younger ones, per day and employee, with their delays."""
     return analytics.late_event_report(sources(spark, source_dir, ["delivery_events"])["delivery_events"])

@@ -20,10 +20,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cargoscope.schema import NOW, TABLES, TODAY, TableSpec
 
 NOT_NULL, DOMAIN, LENGTH, UNIQUE, FOREIGN_KEY = "23502", "23514", "22001", "23505", "23503"
+OVERFLOW, BAD_NUMBER, BAD_DATE, BAD_ROW = "22003", "22P02", "22007", "22P04"
+#: Column of typed text rows with the rules that their values broke.
+UNREADABLE = "_unreadable"
 VIOLATION_COLUMNS = ["table_name", "row_id", "rule", "error_code"]
 
 
@@ -43,6 +47,25 @@ def row_rules(spec: TableSpec) -> list[Column]:
     return out
 
 
+def typed_rows(text: DataFrame, spec: TableSpec, bad_fields: str) -> DataFrame:
+    """Rows of text as the table's types, with `_unreadable`, the rules that values broke: rule, error_code, text.
+
+    A number too large for its column breaks `overflow:column`, any other value
+    that doesn't fit its type `type:column`; both become NULL. A row where
+    `bad_fields` isn't NULL breaks `fields`.
+    """
+    broken = [F.when(F.col(bad_fields).isNotNull(), F.struct(F.lit("fields").alias("rule"), F.lit(BAD_ROW).alias("error_code"), F.col(bad_fields).alias("text")))]
+    for column, dtype in spec.columns:
+        lost = F.col(column).isNotNull() & F.col(column).try_cast(dtype).isNull()
+        numeric = isinstance(dtype, T.NumericType)
+        large = F.col(column).try_cast("double").isNotNull() if numeric else F.lit(False)
+        rule = F.when(large, F.lit(f"overflow:{column}")).otherwise(F.lit(f"type:{column}"))
+        code = F.when(large, F.lit(OVERFLOW)).otherwise(F.lit(BAD_NUMBER if numeric or dtype == T.BooleanType() else BAD_DATE))
+        if dtype != T.StringType():
+            broken.append(F.when(lost, F.struct(rule.alias("rule"), code.alias("error_code"), F.col(column).alias("text"))))
+    return text.select(*[F.col(c).try_cast(t).alias(c) for c, t in spec.columns], F.array_compact(F.array(*broken)).alias(UNREADABLE))
+
+
 def duplicate_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Key values held by more than one row (NULL keys never collide)."""
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -56,8 +79,13 @@ def _with_broken(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
     references carry only `keep` and the columns they join on.
     """
     joined_on = {c for keys in spec.unique for c in keys} | {fk.column for fk in spec.foreign_keys}
-    carried = [c for c in spec.column_names if c in joined_on or c in keep]
-    tagged = df.select(*carried, F.array_compact(F.array(*row_rules(spec))).alias("_local"))
+    carried = [c for c in df.columns if c in joined_on or c in keep]
+    local = F.array_compact(F.array(*row_rules(spec)))
+    if UNREADABLE in df.columns:  # a value that can't be read isn't missing
+        unread = F.transform(UNREADABLE, lambda r: F.struct(r["rule"].alias("rule"), r["error_code"].alias("error_code")))
+        columns = F.transform(UNREADABLE, lambda r: F.concat(F.lit("not_null:"), F.substring_index(r["rule"], ":", -1)))
+        local = F.concat(unread, F.filter(local, lambda r: ~F.array_contains(columns, r["rule"])))
+    tagged = df.select(*carried, local.alias("_local"))
     flags: list[Column] = []
     for i, keys in enumerate(spec.unique):
         dups = duplicate_keys(df, keys).withColumn(f"_dup{i}", F.lit(True))
@@ -97,8 +125,9 @@ def tag_rules(df: DataFrame, name: str, parents: dict[str, DataFrame], spec: Tab
     an array expression.
     """
     spec = spec or TABLES[name]
-    tagged = _with_broken(df, spec, parents, spec.column_names)
-    return tagged.select(*spec.column_names, F.transform("_broken", lambda x: x["rule"]).alias("_rules"))
+    kept = [c for c in [*spec.column_names, UNREADABLE] if c in df.columns]
+    tagged = _with_broken(df, spec, parents, kept)
+    return tagged.select(*kept, F.transform("_broken", lambda x: x["rule"]).alias("_rules"))
 
 
 def apply_defaults(df: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFrame:

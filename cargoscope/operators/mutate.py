@@ -20,6 +20,7 @@ from cargoscope.operators import folds
 from cargoscope.operators.keys import assign_surrogate_keys, optional_lookup
 from cargoscope.schema import ACCOUNT_FIELDS, DEFAULT_CITY, TABLES
 from cargoscope.session import cut_lineage
+from cargoscope.sources.store import TableStore
 
 
 def versioned_update(
@@ -197,17 +198,72 @@ def insert_if_missing_clients(clients: DataFrame, revisions: DataFrame) -> DataF
     return clients.unionByName(new_rows)
 
 
+_TRACKED = ["company_name", "contact_name", "email", "phone", "geography_key"]
+
+
+def _single_current(dim: DataFrame) -> DataFrame:
+    """Current rows of the clients that have exactly one."""
+    current = dim.filter(F.col("is_current"))
+    single = current.groupBy("client_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).drop("_n")
+    return current.join(single, "client_id", "left_semi")
+
+
+def comparable_revisions(dim: DataFrame, revisions: DataFrame, geography: DataFrame, default_city: str = DEFAULT_CITY) -> DataFrame:
+    """Revisions that can be compared with their client's current row, with their geography resolved.
+
+    Those of unknown clients, of clients without exactly one current row, or
+    naming an unknown geography are left out.
+    """
+    located = optional_lookup(
+        revisions.withColumn("_city", F.coalesce(F.col("city"), F.lit(default_city))),
+        geography,
+        {"_city": "city", "country": "country"},
+        "geography_key",
+        "geography_key",
+    ).filter(F.col("geography_key").isNotNull())
+    return located.join(_single_current(dim), "client_id", "left_semi").select("client_id", "changed_at", "revision_id", *_TRACKED)
+
+
+def update_client_history(store: TableStore, dim: DataFrame, revisions: DataFrame, geography: DataFrame) -> DataFrame:
+    """Bring the stored client history up to date with the revisions not yet compared.
+
+    The store keeps a ledger of the revisions that were compared with their
+    client's row, so a batch that comes again, or overlaps an earlier one,
+    changes nothing twice. The history starts from `dim`. Both are committed
+    together.
+    """
+    paths = store.current_paths()
+    ledger = [path for name, path in paths.items() if name.startswith("compared_revisions/")]
+    history = store.read("client_history")
+    if ledger:
+        revisions = revisions.join(store.spark.read.parquet(*ledger), "revision_id", "left_anti")
+    before = dim if history is None else history
+    fresh = cut_lineage(comparable_revisions(before, revisions, geography))
+    if history is not None and fresh.isEmpty():
+        return history
+    part = f"compared_revisions/{len(ledger)}"
+    written = {"client_history": store.new_version_path("client_history"), part: store.new_version_path("compared_revisions")}
+    open_versions(before, fresh).write.parquet(written["client_history"])
+    fresh.select("revision_id").write.parquet(written[part])
+    store.commit_many(written)
+    return store.read("client_history")
+
+
 def scd2_apply(
     dim: DataFrame,
     revisions: DataFrame,
     geography: DataFrame,
     default_city: str = DEFAULT_CITY,
 ) -> DataFrame:
+    """Client history after a batch of revisions that were never compared before; see `comparable_revisions`, `open_versions`."""
+    return open_versions(dim, comparable_revisions(dim, revisions, geography, default_city))
+
+
+def open_versions(dim: DataFrame, rev: DataFrame) -> DataFrame:
     """Client history: each changing revision closes the current version and opens the next.
 
-    Revisions apply in (changed_at, revision_id) order with effective date =
-    date(changed_at). Revisions of unknown clients, of clients without
-    exactly one current row, or naming an unknown geography are skipped.
+    Comparable revisions apply in (changed_at, revision_id) order with
+    effective date = date(changed_at).
     Since an unchanged revision equals the state before it, the state a
     revision is compared with is simply the previous eligible revision (or
     the current row for the first), so change detection needs no sequential
@@ -217,19 +273,8 @@ def scd2_apply(
     way. Nothing is grouped or windowed by client, so a client with a large
     share of all revisions is spread over many tasks.
     """
-    tracked = ["company_name", "contact_name", "email", "phone", "geography_key"]
-    current = dim.filter(F.col("is_current"))
-    single = current.groupBy("client_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).drop("_n")
-    base = current.join(single, "client_id", "left_semi")
-    rev = optional_lookup(
-        revisions.withColumn("_city", F.coalesce(F.col("city"), F.lit(default_city))),
-        geography,
-        {"_city": "city", "country": "country"},
-        "geography_key",
-        "geography_key",
-    ).filter(F.col("geography_key").isNotNull())
-    rev = rev.join(base.select("client_id"), "client_id", "left_semi")
-    base = base.join(rev.select("client_id").distinct(), "client_id", "left_semi")  # the others keep their version
+    tracked = _TRACKED
+    base = _single_current(dim).join(rev.select("client_id").distinct(), "client_id", "left_semi")  # the others keep their version
     seq = rev.select(
         "client_id",
         F.col("changed_at"),

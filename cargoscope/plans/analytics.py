@@ -10,6 +10,7 @@ shuffles to one partial-aggregated exchange per query.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -261,28 +262,25 @@ def geography_uppercase(dwh: dict[str, DataFrame]) -> DataFrame:
     return dwh["dim_geography"].select("geography_key", F.upper("city").alias("city"), "country")
 
 
-OVERDUE_BANDS = ["not_overdue", "1-30", "31-60", "61-90", "over_90"]
+OVERDUE_BOUNDS = (30, 60, 90)
 
 
-def overdue_band(days: Column) -> Column:
-    """Ageing band of a days-overdue value; 0 or NULL is not overdue."""
-    return (
-        F.when(days.isNull() | (days <= 0), F.lit("not_overdue"))
-        .when(days <= 30, F.lit("1-30"))
-        .when(days <= 60, F.lit("31-60"))
-        .when(days <= 90, F.lit("61-90"))
-        .otherwise(F.lit("over_90"))
-    )
+def overdue_band(days: Column, bounds: Sequence[int] = OVERDUE_BOUNDS) -> Column:
+    """Ageing band of a days-overdue value, named by its first and last day; 0 or NULL is not overdue."""
+    band = F.when(days.isNull() | (days <= 0), F.lit("not_overdue"))
+    for below, last in zip((0, *bounds), bounds, strict=False):
+        band = band.when(days <= last, F.lit(f"{below + 1}-{last}"))
+    return band.otherwise(F.lit(f"over_{bounds[-1]}"))
 
 
-def overdue_category(dwh: dict[str, DataFrame]) -> DataFrame:
+def overdue_category(dwh: dict[str, DataFrame], bounds: Sequence[int] = OVERDUE_BOUNDS) -> DataFrame:
     """Each invoice fact with its ageing band."""
-    return dwh["fact_invoices"].select("invoice_id", "days_overdue", overdue_band(F.col("days_overdue")).alias("overdue_category"))
+    return dwh["fact_invoices"].select("invoice_id", "days_overdue", overdue_band(F.col("days_overdue"), bounds).alias("overdue_category"))
 
 
-def overdue_ageing_summary(dwh: dict[str, DataFrame]) -> DataFrame:
+def overdue_ageing_summary(dwh: dict[str, DataFrame], bounds: Sequence[int] = OVERDUE_BOUNDS) -> DataFrame:
     """Invoice count, amount and distinct clients per ageing band."""
-    f = dwh["fact_invoices"].withColumn("overdue_category", overdue_band(F.col("days_overdue")))
+    f = dwh["fact_invoices"].withColumn("overdue_category", overdue_band(F.col("days_overdue"), bounds))
     j = f.join(_client_ids(dwh), "client_key", "left")
     return j.groupBy("overdue_category").agg(
         F.count(F.lit(1)).alias("invoices"),
@@ -342,8 +340,14 @@ def approx_transit_quantiles_by_route(dwh: dict[str, DataFrame], accuracy: int =
     )
 
 
-def client_frequency_history(facts: DataFrame, dim_client: DataFrame, history: DataFrame) -> DataFrame:
-    """Shipments per client, month and client version, with the change from the client's previous month.
+#: Columns that name a period of each grain.
+_PERIODS = {"month": ["year", "month_num"], "quarter": ["year", "quarter"], "year": ["year"]}
+
+
+def client_frequency_history(facts: DataFrame, dim_client: DataFrame, history: DataFrame, grain: str = "month") -> DataFrame:
+    """Shipments per client, period and client version, with the change from the client's previous period.
+
+    `grain` is month, quarter or year; periods without shipments don't count.
 
     A shipment belongs to the version of its client whose [valid_from,
     valid_to) holds its scheduled date; version 1 also covers earlier dates.
@@ -372,16 +376,16 @@ def client_frequency_history(facts: DataFrame, dim_client: DataFrame, history: D
     )
     attributed = merged.withColumn("scd_version", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
     attributed = attributed.withColumn("scd_version", F.coalesce(F.col("scd_version"), F.lit(1)))
-    per_version = attributed.groupBy(
-        "client_id", F.year("d").cast("smallint").alias("year"), F.month("d").cast("smallint").alias("month_num"), "scd_version"
-    ).agg(F.sum("_n").cast("bigint").alias("shipments"))
-    months = per_version.groupBy("client_id", "year", "month_num").agg(F.sum("shipments").alias("_total"))
-    wm = Window.partitionBy("client_id").orderBy("year", "month_num")
-    months = months.withColumn("prev_shipments", F.lag("_total").over(wm))
-    return per_version.join(months, ["client_id", "year", "month_num"]).select(
+    parts = {"year": F.year("d"), "quarter": F.quarter("d"), "month_num": F.month("d")}
+    period = _PERIODS[grain]
+    per_version = attributed.groupBy("client_id", *[parts[p].cast("smallint").alias(p) for p in period], "scd_version").agg(
+        F.sum("_n").cast("bigint").alias("shipments")
+    )
+    totals = per_version.groupBy("client_id", *period).agg(F.sum("shipments").alias("_total"))
+    totals = totals.withColumn("prev_shipments", F.lag("_total").over(Window.partitionBy("client_id").orderBy(*period)))
+    return per_version.join(totals, ["client_id", *period]).select(
         "client_id",
-        "year",
-        "month_num",
+        *period,
         F.col("scd_version").cast("int").alias("scd_version"),
         "shipments",
         F.col("prev_shipments").cast("bigint").alias("prev_shipments"),

@@ -9,6 +9,7 @@ repeat, and a warehouse reload never clears these tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,14 +124,14 @@ def seed_static_lookups(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, inserted bigint")
 
 
-def load_static_lookups(store: TableStore, row_counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+def load_static_lookups(store: TableStore, row_counts: dict[str, int] | None = None, names: Iterable[str] = STATIC_LOOKUPS) -> dict[str, DataFrame]:
     """The stored lookups; fails if any is missing or empty, before anything changes.
 
     `row_counts` (from seeding) saves a scan per lookup when known.
     """
     paths = store.current_paths()
     out = {}
-    for name in STATIC_LOOKUPS:
+    for name in names:
         if name not in paths:
             raise RuntimeError(f"static lookup {name} is missing; seed the lookups first")
         df = store.spark.read.parquet(paths[name])

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from cargoscope.operators.keys import assign_surrogate_keys
 from cargoscope.plans import dimensions as D
 from cargoscope.plans import facts as FX
 from cargoscope.plans.concurrent import run_together
@@ -174,15 +173,17 @@ def read_error_log(spark: SparkSession, root: str) -> DataFrame:
     return log.select(*ERROR_LOG_COLUMNS)
 
 
-def latest_run(spark: SparkSession, root: str) -> dict | None:
+def latest_run(spark: SparkSession, root: str, source_state: str | None = None) -> dict | None:
+    """The record of the latest finished run, with `source_state` of the latest that was given it."""
     runs = _records(spark, f"{root}/_runs", _RUN_SCHEMA)
-    done = sorted((r for r in runs if r["status"] == "done"), key=lambda r: r["seq"])
+    same = lambda r: source_state is None or r["origin"].partition("/")[0] == source_state
+    done = sorted((r for r in runs if r["status"] == "done" and same(r)), key=lambda r: r["seq"])
     return done[-1] if done else None
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse | None:
-    """The warehouse as its latest finished run left it, or None."""
-    run = latest_run(spark, root)
+def open_warehouse(spark: SparkSession, root: str, source_state: str | None = None) -> Warehouse | None:
+    """The warehouse as its latest finished run (see `latest_run`) left it, or None."""
+    run = latest_run(spark, root, source_state)
     if run is None:
         return None
     lookups = load_static_lookups(TableStore(spark, f"{root}/lookups"))
@@ -212,8 +213,11 @@ def build_warehouse(
     otherwise the build starts anew.
     """
     lookup_store = TableStore(spark, f"{root}/lookups")
-    seeded = {r["table_name"]: r["row_count"] for r in seed_static_lookups(spark, lookup_store).collect()}
-    lookups = load_static_lookups(lookup_store, seeded)
+    stored = [n for n in STATIC_LOOKUPS if n in lookup_store.current_paths()]
+    lookups = load_static_lookups(lookup_store, names=stored)
+    if len(stored) < len(STATIC_LOOKUPS):
+        seeded = {r["table_name"]: r["row_count"] for r in seed_static_lookups(spark, lookup_store).collect()}
+        lookups = load_static_lookups(lookup_store, seeded)
 
     mode = "reload" if full_reload else "append"
     runs = _records(spark, f"{root}/_runs", _RUN_SCHEMA)
@@ -267,7 +271,7 @@ def build_warehouse(
     by_step = {r["step"]: (int(r["n"] - r["e"]), int(r["e"])) for r in stats.collect()}
     summary = [(f"dwh.{s}", *by_step.get(s, (0, 0))) for s in STEPS]
 
-    _write_errors(spark, root, run_id, now, [(s, f"{root}/runs/{run_id}/{s}") for s in STEPS])
+    log_rejects(spark, root, run_id, now, [(s, f"{root}/runs/{run_id}/{s}") for s in STEPS])
     _append_record(
         spark,
         f"{root}/_runs",
@@ -302,8 +306,8 @@ def _step_plan(step, src, dwh, existing, max_key, as_of, home_country, default_c
     raise ValueError(step)
 
 
-def _write_errors(spark: SparkSession, root: str, run_id: str, now: dt.datetime, steps: list[tuple[str, str]]) -> None:
-    """Append this run's rejected rows to the log, numbered after earlier runs' largest error_id."""
+def log_rejects(spark: SparkSession, root: str, run_id: str, now: dt.datetime, steps: list[tuple[str, str]]) -> None:
+    """Append this run's rejected rows to the log, numbered (with gaps) after earlier runs' largest error_id."""
     parts = [
         spark.read.parquet(path)
         .filter(F.col("_error_code").isNotNull())
@@ -320,11 +324,8 @@ def _write_errors(spark: SparkSession, root: str, run_id: str, now: dt.datetime,
     errors = reduce(DataFrame.unionByName, parts)
     earlier = read_error_log(spark, root).filter(F.col("run_id") != run_id)
     start = int(earlier.agg(F.max("error_id")).collect()[0][0] or 0)
-    keyed = assign_surrogate_keys(
-        errors, ["target_table", "source_id", "error_code", "error_msg", "error_detail"], "error_id", start=start
-    )
-    out = keyed.select(
-        "error_id",
+    out = errors.select(
+        (F.monotonically_increasing_id() + start + 1).alias("error_id"),
         F.lit(now).cast("timestamp_ntz").alias("migrated_at"),
         "source_table",
         "source_id",

@@ -68,6 +68,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     )
 
 
+#: Column that marks a text row with too few or too many fields.
+BAD_FIELDS = "_bad_fields"
+
+
+def csv_text_scan(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read CSV with a header as text, binding columns by position, so that one bad value doesn't fail the file."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, BAD_FIELDS]])
+    options = dict(header=True, enforceSchema=True, escape='"', quote='"', encoding="UTF-8", multiLine=True, nullValue=_NULL_SENTINEL)
+    return spark.read.schema(schema).options(**options, mode="PERMISSIVE", columnNameOfCorruptRecord=BAD_FIELDS).csv(path)
+
+
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as CSV under `path` and read it back with the same schema."""
     csv_sink(df, path)

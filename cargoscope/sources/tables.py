@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cargoscope.operators.integrity import typed_rows
 from cargoscope.schema import ACCOUNT_REVISIONS_SCHEMA, LOAD_ORDER, TABLES
-from cargoscope.sources.csv import csv_scan
+from cargoscope.sources.csv import BAD_FIELDS, csv_scan, csv_text_scan
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,12 @@ def read_csv_tables(spark: SparkSession, folder: str, names: list[str] | None =
     return {name: csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name].schema) for name in (names or LOAD_ORDER)}
 
 
+def read_text_tables(spark: SparkSession, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The same from CSV files, read as text and typed value by value; see `typed_rows`."""
+    text = {name: csv_text_scan(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name].column_names) for name in (names or LOAD_ORDER)}
+    return {name: typed_rows(rows, TABLES[name], BAD_FIELDS) for name, rows in text.items()}
+
+
 def readable_tables(read: Callable[[SparkSession, str, list[str]], dict[str, DataFrame]], spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """What `read` can open of the ten tables, each by itself; the others are logged and left out."""
     found = {}

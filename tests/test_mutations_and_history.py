@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cargoscope import jobs
 from cargoscope.operators import mutate
 from cargoscope.plans.analytics import client_frequency_history
 from cargoscope.schema import ACCOUNT_FIELDS
+from cargoscope.sources.store import TableStore
 from cargoscope.sources.tables import read_tables
 
 NOW = dt.datetime(2026, 6, 1)
@@ -159,6 +161,19 @@ def test_scd2_matches_sequential_application(spark, folder):
     assert current == before
 
 
+def test_revisions_applied_twice_or_in_parts_change_nothing_twice(spark, folder, scratch):
+    tables = jobs.dwh(spark, folder)
+    revisions = read_tables(spark, folder, ["account_revisions"])["account_revisions"]
+    assert not revisions.groupBy("client_id").count().where("count > 2").isEmpty()
+    update = lambda name, batch: mutate.update_client_history(TableStore(spark, f"{scratch}/{name}"), tables["dim_client"], batch, tables["dim_geography"])
+    values = lambda df: Counter(map(tuple, df.drop("client_key").collect()))
+    want = values(mutate.scd2_apply(tables["dim_client"], revisions, tables["dim_geography"]))
+    assert values(update("twice", revisions)) == want == values(update("twice", revisions))
+    middle = sorted(r[0] for r in revisions.select("changed_at").collect())[revisions.count() // 2]
+    update("parts", revisions.where(F.col("changed_at") < F.lit(middle)))
+    assert values(update("parts", revisions)) == want
+
+
 def test_frequency_history_matches_range_lookup(spark, folder):
     tables = jobs.dwh(spark, folder)
     revisions = read_tables(spark, folder, ["account_revisions"])["account_revisions"]

@@ -99,8 +99,10 @@ def test_empty_static_lookup_fails_before_any_change(spark, src, scratch):
     W.build_warehouse(spark, src, scratch, AS_OF, now=NOW)
     empty = spark.createDataFrame([], store.read("dim_status").schema)
     store.write("dim_status", empty)
+    runs = spark.read.json(f"{scratch}/_runs").count()
     with pytest.raises(RuntimeError):
-        W.load_static_lookups(store)
+        W.build_warehouse(spark, src, scratch, AS_OF, now=NOW)
+    assert spark.read.json(f"{scratch}/_runs").count() == runs
 
 
 # (child table, column, parent table, parent key): every non-NULL reference in the built warehouse.
@@ -184,6 +186,7 @@ def test_changed_source_files_are_seen(spark, data_dir, scratch):
     for name in [*LOAD_ORDER, "account_revisions"]:
         read_table(spark, f"{data_dir}/odd", name).write.parquet(f"{scratch}/{name}.parquet")
     before = {r[0]: r[1] for r in jobs.build_warehouse(spark, scratch).collect()}
+    logged = jobs.migration_errors(spark, scratch).count()
     history = jobs.client_history_scd2(spark, scratch).count()
     assert jobs.warehouse(spark, scratch) is jobs.warehouse(spark, scratch)
     run = jobs.warehouse(spark, scratch).run_id
@@ -195,3 +198,6 @@ def test_changed_source_files_are_seen(spark, data_dir, scratch):
     half.write.mode("overwrite").parquet(f"{scratch}/invoices.parquet")
     after = {r[0]: r[1] for r in jobs.build_warehouse(spark, scratch).collect()}
     assert after["dwh.fact_invoices"] < before["dwh.fact_invoices"] and after["dwh.fact_shipments"] == before["dwh.fact_shipments"]
+    log = Counter(r["run_id"] for r in jobs.warehouse(spark, scratch).table("migration_errors").collect())
+    assert log == {run: logged, jobs.warehouse(spark, scratch).run_id: jobs.migration_errors(spark, scratch).count()}
+    assert jobs.warehouse(spark, scratch).table("migration_errors").groupBy("error_id").count().where("count > 1").isEmpty()
