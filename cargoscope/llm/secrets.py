@@ -8,6 +8,7 @@ joined back to all paths that hold the blob.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,15 @@ SPAN = T.StructType([T.StructField("rule", T.StringType()), T.StructField("start
 LEDGER = T.StructType([T.StructField("blob_id", T.StringType()), T.StructField("scanned", T.ArrayType(T.StringType())), T.StructField("spans", T.ArrayType(SPAN))])
 
 
+#: Matches folded into one list; longer lists are put together from such runs.
+_RUN = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often `use` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def blob_id(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
@@ -56,7 +66,9 @@ def rule_spans(text: Column, rule: Rule) -> Column:
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     values = matches if rule.group == 0 else F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(T.ArrayType(SPAN)).alias("spans"))
+    none = F.array().cast(T.ArrayType(SPAN))
+    length = lambda part: (F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))).cast("long")
+    total = lambda lengths: F.aggregate(lengths, F.lit(0).cast("long"), lambda done, n: done + n)
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -65,8 +77,17 @@ def rule_spans(text: Column, rule: Rule) -> Column:
         found = F.when(F.length(part["value"]) >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), found.alias("spans"))
 
-    spans = F.aggregate(parts, none, add, lambda done: done["spans"])
-    return F.when(F.size(matches) > 0, spans).otherwise(none["spans"])
+    def fold(run: Column, at: Column) -> Column:
+        return F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+
+    def by_run(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(parts), F.lit(_RUN))
+        runs = F.transform(starts, lambda i: F.slice(parts, i, _RUN))
+        return _with(runs, lambda rs: _with(F.transform(rs, lambda r: total(F.transform(r, length))), lambda sizes: F.flatten(
+            F.transform(rs, lambda r, i: fold(r, total(F.slice(sizes, 1, i))))
+        )))
+
+    return F.when(F.size(matches) > 0, _with(parts, by_run)).otherwise(none)
 
 
 def scan_new(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -104,7 +125,9 @@ def document_secrets(documents: DataFrame) -> DataFrame:
     """Secrets in every document, scanned with a new ledger.
 
     One row per document: counts by kind, and all spans as kind:start:end joined
-    by commas, with the SHA-256 of that string. Offsets are characters.
+    by commas, with the SHA-256 of that string. Offsets are characters. Null
+    texts have no secrets. Repeated rows and rows without an id each get their
+    own result.
     """
     ledger = stored(scan_new(documents.select("text")), "secret_ledger")
     found = findings(documents.select("doc_id", "text"), ledger)
