@@ -128,7 +128,8 @@ def _grouped(documents: DataFrame) -> DataFrame:
 
     masks = np.array([2**64 - 1 - (0xFF << 8 * i | 0xFF << 8 * j) for i, j in combinations(range(8), 2)], np.uint64).view(np.int64).tolist()
     shards = F.explode(F.array(*[F.struct(F.lit(k).alias("bytes"), F.col("print").bitwiseAND(F.lit(m)).alias("rest")) for k, m in enumerate(masks)]))
-    sent = nodes.select("print", F.col("print").alias("node"), shards.alias("shard"))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # each fingerprint becomes 28 rows
+    sent = nodes.repartition(partitions, "print").select("print", F.col("print").alias("node"), shards.alias("shard"))
     members = sent.groupBy("shard").agg(F.collect_list(F.struct("print", "node")).alias("members")).where(F.size("members") > 1)
     links = members.select("members").mapInPandas(_shard_links, "a long, b long")
     components = connected_components(links)
