@@ -210,13 +210,14 @@ def text_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
                     else:
                         rare.append((row, token, count, 0.0))
                 rows.append((row, b" %d" % row, 0, score, doc_id, found.total(), n_known, by_token))
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=columns)
             for i in range(0, len(rare), 200_000):
                 yield pd.DataFrame(rare[i : i + 200_000], columns=columns[:4]).reindex(columns=columns)
 
+    doc_id = F.col("doc_id").cast("string")  # pandas would turn ids beside a null into floating-point numbers
     columns = ["row", "token", "times", "score", "doc_id", "n_tokens", "n_known", "base_score"]
-    schema = "row long, token binary, times long, score double, doc_id long, n_tokens long, n_known long, base_score double"
-    read = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(score, schema)
+    schema = "row long, token binary, times long, score double, doc_id string, n_tokens long, n_known long, base_score double"
+    read = documents.select(F.monotonically_increasing_id().alias("row"), doc_id, "text").mapInPandas(score, schema)
     run_key = F.concat(F.lit(" run "), F.col("run").cast("string")).cast("binary")
     other_runs = tree.where(~common_run).select(run_key.alias("token"), F.lit(None).cast("long").alias("count"), "run_score")
     known = counted.withColumn("run_score", F.lit(None).cast("double")).unionByName(other_runs)
@@ -225,7 +226,7 @@ def text_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
         read.join(known, "token", "left")
         .groupBy("row")
         .agg(
-            F.max("doc_id").alias("doc_id"),
+            F.max("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"),
             F.max("n_tokens").alias("n_tokens"),
             F.sum(F.coalesce("n_known", F.when(count > 0, F.col("times")).otherwise(0))).alias("n_known"),
             F.sum(F.coalesce("base_score", F.col("times") * F.log10((count + 0.1) / F.lit(least)))).alias("base_score"),
