@@ -206,7 +206,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that aren't contaminated, whole and with all columns. Each is judged by its text, whatever its id."""
+    """The documents that aren't contaminated, whole and with all columns.
+
+    Each is judged by its text, whatever its id, so copies share their fate.
+    Null and empty texts have no words and stay.
+    """
     by_text = documents.select(F.xxhash64("text").alias("doc_id"), "text")
     bad = contamination(by_text, benchmark).where("contaminated").select(F.col("doc_id").alias("_text_hash"))
     bad = stored(bad, "contaminated")  # few rows, by measured size

@@ -4,9 +4,10 @@ Notices are compared by shingles of five words. Long license texts are cut
 into passages, and each passage is a notice. Windows of a text that start with
 a shingle of a notice, and are as long, are hashed to MinHash bands; a band
 shared with a notice retrieves it as a candidate, and the share of its
-shingles that the window really holds decides. With 12 bands of 2 values, a
-window that shares 0.8 of its shingles with a notice is retrieved with a
-probability above 0.99999; an unchanged notice always is.
+shingles that the window really holds decides. A window that shares 0.8 of its
+shingles with a notice has two thirds of all their shingles in common. With 20
+bands of 2 values it is retrieved with a probability above 0.99999; an
+unchanged notice always is.
 
 Many licenses differ in a word or a version only. So where another license has
 most of a notice too, a window must also hold what sets the two apart.
@@ -25,7 +26,7 @@ from cargoscope.llm.common import SPACE, ascii_lower
 
 #: Notices as projects state them, and license texts, by SPDX expression.
 NOTICES = tuple((row["license"], row["text"]) for row in map(json.loads, Path(__file__).with_name("license_texts.jsonl").read_text("utf-8").splitlines()))
-WORDS, BANDS, ROWS = 5, 12, 2
+WORDS, BANDS, ROWS = 5, 20, 2
 #: Shingles of a passage: 23 words.
 PASSAGE = 19
 #: From this share on, a notice's shingles in another license make the two alike.

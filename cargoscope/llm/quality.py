@@ -69,7 +69,7 @@ class Discriminant:
             -0.5 * (((values - mean) @ factor.T) ** 2).sum(axis=1) - 0.5 * log_determinant
             for mean, factor, log_determinant in zip(self.means, self.factors, self.log_determinants, strict=True)
         ]
-        # per-statistic average: statistics aren't independent, and their sum would push every score to 0 or 1
+        # statistics aren't independent: their whole sum would push every score to 0 or 1, so it is damped by the root of their number
         difference = (density[1] - density[0]) / len(FEATURES) ** 0.5 + self.prior
         return 1 / (1 + np.exp(-np.clip(difference, -30, 30)))
 
@@ -136,7 +136,8 @@ def document_quality(documents: DataFrame, labels: DataFrame, folds: int = 4, he
 def good_documents(documents: DataFrame, labels: DataFrame, folds: int = 4, held_fold: int = 2) -> DataFrame:
     """The documents that the classifier doesn't reject, whole and with all columns.
 
-    It learns as in `document_quality`. Each row is judged by its own text. The
+    It learns as in `document_quality`. Each row is judged by its own text, and
+    null texts as empty ones; without labels all rows are rejected. The
     statistics are stored beside the rows, so no text is shuffled or measured
     twice.
     """

@@ -11,6 +11,8 @@ whole computation stays in built-in Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,16 +43,17 @@ def jump_shard(key: Column, shards: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(_JUMPS - 1)), start, jump, rest).cast("int")
 
 
-def shard_rows(rows: DataFrame, key: str, shards: int) -> DataFrame:
+def shard_rows(rows: DataFrame, key: str, shards: int, then: Sequence[str] = ()) -> DataFrame:
     """Rows with `shard` and `slot`, the row's place in its shard (0, 1, ... in key order).
 
     Slots come from one distributed ordering over (shard, key) and the row
-    count of each shard, so no shard is sorted in a single task. Repeated rows
+    count of each shard, so no shard is sorted in a single task; columns in
+    `then` order rows that share a key, or have none. Repeated rows
     get a slot each. An input without rows gives a result without rows. Columns
     of the input that are named shard or slot are replaced.
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    placed = in_order(rows.select(*kept, jump_shard(F.col(key), shards).alias("shard")), ["shard", key])
+    placed = in_order(rows.select(*kept, jump_shard(F.col(key), shards).alias("shard")), ["shard", key, *then])
     first = placed.groupBy("shard").agg(F.min("position").alias("_first"))
     with_first = placed.join(F.broadcast(first), "shard")  # as many rows as shards at most
     return with_first.select(*kept, "shard", (F.col("position") - F.col("_first")).alias("slot"))
@@ -71,10 +74,15 @@ def document_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
         F.lit("key").alias("law"),
         jump_shard(F.col("doc_id"), shards + 1).alias("grown_shard"),
     )
-    return shard_rows(rows, "doc_id", shards).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+    return shard_rows(rows, "doc_id", shards, ["text_crc32"]).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def sharded_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
-    """The documents with their `shard`, laid out so that each written file holds one shard or a few neighbours."""
+    """The documents with their `shard`, laid out so that each written file holds one shard or a few neighbours.
+
+    The shard follows from the id alone, so repeated ids stay together and rows
+    without an id share one shard. Texts may be null, empty or of any length. A
+    column named shard is replaced; all others are kept.
+    """
     placed = documents.withColumn("shard", jump_shard(F.col("doc_id"), shards))
     return placed.repartitionByRange("shard", "doc_id")

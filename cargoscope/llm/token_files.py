@@ -38,7 +38,7 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
     This is exact for tokenizers that drop white space and never join words
-    across it; others are refused. A word of Latin letters is one piece for
+    across it, and take upper case for lower case; others are refused. A word of Latin letters is one piece for
     such a tokenizer, so its model is asked directly, without the slower
     normalising and splitting.
     """
@@ -49,6 +49,8 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {b"": b""}
         if self._full("ab  \ncd.") != self._full("ab") + self._full("cd") + self._full("."):
             raise ValueError("the tokenizer doesn't drop white space")
+        if self._full("Ab cD") != self._full("ab cd"):
+            raise ValueError("the tokenizer tells upper from lower case")
         # bytes as this kind of vocabulary writes them: printable ones as themselves, the others from 256 on
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.byte_letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}

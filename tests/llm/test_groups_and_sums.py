@@ -1,6 +1,9 @@
 """Near-duplicate groups, fingerprints, shards and the source mix, against brute force."""
 
 import hashlib
+import math
+import re
+import zlib
 from collections import Counter, defaultdict
 
 import xxhash
@@ -67,6 +70,21 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(1, 61)}, 95: 90, 100: 90}
 
 
+def plain_likeness(*texts):
+    """Cosine of the balances of one-bits in the hashes of all word pairs, 1 for the same paragraphs in any order."""
+    paragraphs = [sorted(t.split("\n")) for t in texts]
+    if paragraphs[0] == paragraphs[1]:
+        return 1.0
+    balances = []
+    for lines in paragraphs:
+        words = [re.split("[\x20\x09-\x0D]+", line) for line in lines]
+        first = lambda ws: [xxhash.xxh64_intdigest(ws[0].encode(), 42)]
+        hashes = [h for ws in words for h in first(ws) + [xxhash.xxh64_intdigest(b.encode(), xxhash.xxh64_intdigest(a.encode(), 42)) for a, b in zip(ws, ws[1:])]]
+        balances.append([2 * sum(h >> bit & 1 for h in hashes) - len(hashes) for bit in range(64)])
+    size = math.prod(math.hypot(*b) for b in balances)
+    return min(1.0, max(0.0, sum(x * y for x, y in zip(*balances, strict=True)) / size)) if size else 0.0
+
+
 def test_fingerprints_of_edited_texts(spark, texts, documents):
     got = rows_by_id(fingerprints.edited_fingerprints(documents))
     assert len(got) == len(texts)
@@ -76,7 +94,8 @@ def test_fingerprints_of_edited_texts(spark, texts, documents):
         edited = text[: len(text) - quarter] + following[:quarter]
         assert got[i * 3]["n_chars"] == len(text)
         assert got[i * 3]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[i * 3]["near_next"] <= 1 and (edited != text or got[i * 3]["near_edited"] == 1)
+        assert math.isclose(got[i * 3]["near_edited"], plain_likeness(text, edited), abs_tol=1e-9)
+        assert math.isclose(got[i * 3]["near_next"], plain_likeness(text, following), abs_tol=1e-9)
     same = defaultdict(set)
     for i, text in enumerate(texts):
         same[got[i * 3]["fingerprint"]].add(text or "")
@@ -96,6 +115,29 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert got.asDict() == {"moved": True, "other": False, "inserted": True, "deleted": True}
 
 
+def plain_shard(key, shards):
+    """The last stop below `shards` of a key that jumps ahead by its own random numbers."""
+    at, following, step = -1, 0, 0
+    seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+    while following < shards:
+        at = following
+        draw = ((xxhash.xxh64_intdigest(step.to_bytes(4, "little"), seed) >> 33) + 1) / 2**31
+        following, step = math.floor((at + 1) / draw), step + 1
+    return at
+
+
+def test_shards_match_plain_jumps(spark, odd_documents):
+    rows = sharding.document_shards(odd_documents, 7).collect()
+    texts = Counter((r["doc_id"], len((r["text"] or "").encode()) + 16, zlib.crc32((r["text"] or "").encode())) for r in odd_documents.collect())
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == texts
+    for r in rows:
+        if r["doc_id"] is not None:
+            assert (r["shard"], r["grown_shard"]) == (plain_shard(r["doc_id"], 7), plain_shard(r["doc_id"], 8))
+    placed = sharding.sharded_documents(odd_documents)
+    assert set(placed.columns) == {*odd_documents.columns, "shard"} and placed.count() == odd_documents.count()
+    assert {(r["doc_id"], r["shard"]) for r in placed.where("doc_id > 0").collect()} == {(r["doc_id"], plain_shard(r["doc_id"], 40)) for r in rows if r["doc_id"]}
+
+
 def test_shards_are_even_and_grow_by_moving_few_rows(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     rows = sharding.document_shards(docs).toPandas()

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from corpus_rows import rows_by_id, table
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cargoscope.llm import decontamination, fingerprints, licenses, mixing, quality, secrets, sharding, simhash, suffix_tree, token_files
 
@@ -28,6 +28,31 @@ def test_quality_is_learnt_for_documents_held_out(spark, data_dir):
     assert auc > 0.9 and held["predicted"][good].mean() > 0.95
 
 
+def test_quality_matches_plain_densities(spark, texts, documents):
+    marks = {i * 3: int(len(t or "") > 100) for i, t in enumerate(texts)}
+    labels = spark.createDataFrame([(i, m) for i, m in marks.items()], "doc_id long, quality int")
+    got = rows_by_id(quality.document_quality(documents, labels))
+    values = {i * 3: np.array(quality.statistics(t)) for i, t in enumerate(texts)}
+    learnt = {k: np.array([v for i, v in values.items() if marks[i] == k and zlib.crc32(str(i).encode()) % 4 != 2]) for k in (0, 1)}
+    everything = np.concatenate([learnt[0], learnt[1]])
+    common, logs = np.diag(everything.var(axis=0) + quality.FLOOR**2), {}
+    for k, rows in learnt.items():
+        spread = (1 - quality.SHRINKAGE) * np.cov(rows.T, ddof=0) + quality.SHRINKAGE * common
+        logs[k] = lambda v, m=rows.mean(axis=0), s=spread: -0.5 * (v - m) @ np.linalg.solve(s, v - m) - 0.5 * np.linalg.slogdet(s)[1]
+    prior = math.log((len(learnt[1]) + 1) / (len(learnt[0]) + 1))
+    for i, v in values.items():
+        odds = (logs[1](v) - logs[0](v)) / math.sqrt(len(quality.FEATURES)) + prior
+        assert got[i]["score"] == pytest.approx(1 / (1 + math.exp(-max(-30, min(30, odds)))), abs=1e-6)
+        assert got[i]["predicted"] == (got[i]["score"] >= 0.7)
+
+
+def test_a_vocabulary_that_keeps_case_is_refused():
+    tokenizer = Tokenizer(models.WordLevel({"ab": 0, "cd": 1, ".": 2, "[UNK]": 3}, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    with pytest.raises(ValueError, match="case"):
+        token_files.WordEncoder(tokenizer.to_str())
+
+
 def test_quality_without_labels_is_undecided(spark, odd_documents):
     labels = spark.createDataFrame([(3, None)], "doc_id long, quality int")
     rows = quality.document_quality(odd_documents, labels).collect()
