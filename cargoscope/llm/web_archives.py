@@ -177,8 +177,9 @@ def read_records(places: DataFrame, payloads: bool = True) -> DataFrame:
     schema += ", payload binary" if payloads else ""
     names = [c.split(" ")[0] for c in schema.split(", ")]
     types = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[c.split(" ")[1]] for c in schema.split(", ")]
-    # parts of large archives are read by different tasks
-    spread = places.select("archive", "start", "size").repartition("archive", F.expr(f"start div {8 * READ_BYTES}"))
+    # parts of large archives are read by different tasks; a stated number of them isn't lowered for these small rows
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = places.select("archive", "start", "size").repartition(partitions, "archive", F.expr(f"start div {8 * READ_BYTES}"))
     return spread.mapInArrow(read, schema)
 
 
