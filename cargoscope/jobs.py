@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.operators import deletes, integrity, keys, mutate, rules
-from cargoscope.plans import analytics, facts, loading, patterns, refresh, repairs, reports, static, trends
+from cargoscope.plans import analytics, billing, connections, facts, loading, patterns, refresh, repairs, reports, static, trends
+from cargoscope.plans.concurrent import run_together
 from cargoscope.plans.warehouse import Warehouse, open_warehouse
 from cargoscope.plans.warehouse import build_warehouse as run_build
 from cargoscope.plans.warehouse import errors_by_run as build_errors_by_run
@@ -441,15 +442,14 @@ def delete_cancelled_shipments(spark: SparkSession, source_dir: str) -> DataFram
         .join(src["invoices"].select("shipment_id"), "shipment_id", "left_anti")
         .select("shipment_id")
     )
-    result = mutate.delete_cascade(src, doomed)
     store = TableStore(spark, scratch_path(spark, "snapshots"))
-    rows = []
-    for name in ["shipments", "shipment_items", "warehouse_inventory", "delivery_events"]:
-        kept, deleted = result[name]
-        stored = store.write(name, kept)
-        before = src[name].count()
-        after = stored.count()
-        rows.append((name, before, before - after, after))
+    result = mutate.delete_cascade(src, store.write("deleted_shipments", doomed.distinct()))
+    paths = {name: store.new_version_path(name) for name in result}
+    run_together({name: (lambda name=name: result[name][0].write.parquet(paths[name])) for name in result})
+    store.commit_many(paths)
+    kept = {name: spark.read.parquet(path) for name, path in paths.items()}
+    counts = loading.row_counts({(name, when): df for when, tables in (("before", src), ("after", kept)) for name, df in tables.items() if name in result})
+    rows = [(name, counts[name, "before"], counts[name, "before"] - counts[name, "after"], counts[name, "after"]) for name in result]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
@@ -555,6 +555,24 @@ def warehouse_inventory_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # Further reports on the same tables.
 
 
+def billing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments that are billed wrongly: not at all, more than once, or to another client."""
+    src = sources(spark, source_dir, ["shipments", "invoices"])
+    return billing.billing_audit(src["shipments"], src["invoices"], AS_OF)
+
+
+def late_payment_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each invoice of the current year is to be paid late."""
+    src = sources(spark, source_dir, ["shipments", "invoices"])
+    return billing.late_payment_risk(src["invoices"], src["shipments"], dt.date(AS_OF.year, 1, 1))
+
+
+def faster_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fastest way between any two cities, and the hours that shipments on slower routes would save."""
+    src = sources(spark, source_dir, ["routes", "shipments"])
+    return connections.faster_connections(src["routes"], src["shipments"])
+
+
 def overdue_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combinations of shipment traits that recur among overdue invoices, and how much each raises the overdue rate."""
     return patterns.overdue_patterns(dwh(spark, source_dir), sources(spark, source_dir, ["shipment_items"])["shipment_items"])

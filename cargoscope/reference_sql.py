@@ -20,8 +20,6 @@ _PLANS = _HERE / "plans" / "sql"
 _OPERATORS = _HERE / "operators" / "sql"
 
 WAREHOUSE_QUERIES = [
-    "monthly_revenue",
-    "route_efficiency",
     "client_segmentation_corrected",
     "on_time_delivery",
     "transit_by_route",

@@ -1,4 +1,4 @@
-"""Four standing reports, against plain Python over the collected tables."""
+"""The six standing reports, against plain Python over the collected tables."""
 
 import datetime as dt
 from collections import defaultdict
@@ -101,6 +101,38 @@ def test_employee_workload(spark, folder, src):
     assert plain(jobs.employee_workload(spark, folder)) == rows[:20]
 
 
+def test_monthly_revenue(spark, folder):
+    dwh = {name: jobs.dwh(spark, folder)[name].collect() for name in ("dim_status", "fact_invoices")}
+    status = {s["status_key"]: s["status_name"] for s in dwh["dim_status"]}
+    months = defaultdict(list)
+    for i in dwh["fact_invoices"]:
+        months[dt.datetime.strptime(str(i["issued_date_key"]), "%Y%m%d").replace(day=1)].append(i)
+    rows = []
+    for month, issued in sorted(months.items()):
+        if month.year >= 2024:
+            late = [i["amount"] for i in issued if status[i["status_key"]] == "overdue"]
+            paid = sum(status[i["status_key"]] == "paid" for i in issued)
+            money = [rounded(total(v), 2) for v in ([i["amount"] for i in issued], late)]
+            rows.append((month.year, month.month, month.strftime("%B"), len(issued), money[0], paid, len(late), money[1], rounded(mean(i["days_to_pay"] for i in issued), 1)))
+    assert plain(jobs.monthly_revenue(spark, folder)) == rows
+
+
+def test_route_efficiency(spark, folder):
+    dwh = {name: jobs.dwh(spark, folder)[name].collect() for name in ("dim_route", "dim_geography", "dim_status", "fact_shipments")}
+    status = {s["status_key"]: s["status_name"] for s in dwh["dim_status"]}
+    city, used, rows = {g["geography_key"]: g["city"] for g in dwh["dim_geography"]}, by(dwh["fact_shipments"], "route_key"), []
+    for r in dwh["dim_route"]:
+        ships = used[r["route_key"]]
+        outcome = [sum(status[s["status_key"]] == kind for s in ships) for kind in ("delivered", "cancelled")]
+        sums = [rounded(total(s[c] for s in ships), places) for c, places in (("total_weight_kg", 0), ("declared_value_total", 2))]
+        days, rate = rounded(mean(s["days_in_transit"] for s in ships), 1), rounded(Fraction(100 * outcome[0], len(ships)), 1) if ships else None
+        ends = city[r["origin_geography_key"]], city[r["dest_geography_key"]]
+        rows.append((r["route_key"], r["name"], *ends, r["distance_km"], r["estimated_hours"], len(ships), days, *sums, *outcome, rate))
+    got = plain(jobs.route_efficiency(spark, folder))
+    assert sorted(got) == sorted(rows)
+    assert [r[7] for r in got] == sorted((r[7] for r in rows), key=lambda days: (days is None, -(days or 0)))
+
+
 def test_client_segmentation(spark, folder):
     dwh = {name: jobs.dwh(spark, folder)[name].collect() for name in ("dim_client", "dim_geography", "dim_status", "fact_shipments", "fact_invoices")}
     ships, invoices = by(dwh["fact_shipments"], "client_key"), by(dwh["fact_invoices"], "client_key")
