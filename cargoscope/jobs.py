@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.operators import deletes, integrity, keys, mutate, rules
-from cargoscope.plans import analytics, billing, connections, facts, loading, patterns, refresh, repairs, reports, static, trends
+from cargoscope.plans import analytics, billing, connections, dispatch, erasure, facts, loading, patterns, refresh, repairs, reports, static, trends
 from cargoscope.plans.concurrent import run_together
 from cargoscope.plans.warehouse import Warehouse, open_warehouse
 from cargoscope.plans.warehouse import build_warehouse as run_build
@@ -403,6 +403,21 @@ def merge_duplicate_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     return repairs.merge_duplicate_clients(src, TableStore(spark, scratch_path(spark, "snapshots")), NOW)
 
 
+def erase_former_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the personal details of clients who stopped shipping three years ago, in the source tables and in the warehouse."""
+    src = sources(spark, source_dir, ["client_accounts", "account_revisions", "shipments"])
+    former = erasure.former_clients(src["client_accounts"], src.pop("shipments"), AS_OF.replace(year=AS_OF.year - 3))
+    wh = warehouse(spark, source_dir)
+    stored = {name: wh.table(name) for name in ("dim_client", "migration_errors")} | {"client_history": _client_history(spark, source_dir)}
+    return erasure.erase_clients(src | stored, former, TableStore(spark, scratch_path(spark, "snapshots")), NOW)
+
+
+def reassign_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every upcoming shipment an available vehicle with room on its day and route."""
+    src = sources(spark, source_dir, ["shipments", "shipment_items", "vehicles"])
+    return dispatch.reassign_vehicles(src, TableStore(spark, scratch_path(spark, "snapshots")), AS_OF, NOW)
+
+
 def _client_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The client dimension with revisions applied as type 2 history, stored beside the warehouse run.
 

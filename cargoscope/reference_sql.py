@@ -53,6 +53,7 @@ WAREHOUSE_QUERIES = [
     "strict_client_lookup",
     "delivery_scorecard",
     "client_retention_by_period",
+    "erase_former_clients",
 ]
 STANDALONE_PLAN_QUERIES = [
     "top_clients_corrected",
