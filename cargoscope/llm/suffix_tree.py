@@ -186,6 +186,9 @@ def text_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((common_tokens, held_runs, held_scores))
     least = float(n + 0.1 * (v + 1))
 
+    def widened(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.reindex(columns=columns).astype({"doc_id": object})  # Arrow can't make one array of text from missing numbers
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each document, under a token that no text has, and one for each of its tokens and runs that isn't common."""
         common, runs, scores = shared.value
@@ -198,7 +201,7 @@ def text_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
                 if len(rest):
                     of = batch["row"].to_numpy()[done + rest["text"].to_numpy()]
                     keys = [b" run %d" % run for run in rest["run"]]
-                    yield pd.DataFrame({"row": of, "token": keys, "times": rest["times"], "n_known": 0, "base_score": 0.0}).reindex(columns=columns)
+                    yield widened(pd.DataFrame({"row": of, "token": keys, "times": rest["times"], "n_known": 0, "base_score": 0.0}))
                 done += len(portion)
             rows, rare = [], []
             for row, doc_id, text, score in zip(batch["row"], batch["doc_id"], batch["text"], by_tree, strict=True):
@@ -212,7 +215,7 @@ def text_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
                 rows.append((row, b" %d" % row, 0, score, doc_id, found.total(), n_known, by_token))
             yield pd.DataFrame(rows, columns=columns)
             for i in range(0, len(rare), 200_000):
-                yield pd.DataFrame(rare[i : i + 200_000], columns=columns[:4]).reindex(columns=columns)
+                yield widened(pd.DataFrame(rare[i : i + 200_000], columns=columns[:4]))
 
     doc_id = F.col("doc_id").cast("string")  # pandas would turn ids beside a null into floating-point numbers
     columns = ["row", "token", "times", "score", "doc_id", "n_tokens", "n_known", "base_score"]
