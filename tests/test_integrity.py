@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from cargoscope.operators.integrity import apply_defaults, check_table, validate_tables
+from cargoscope.operators import integrity
+from cargoscope.operators.integrity import apply_defaults, check_table, duplicate_keys, tag_rules, validate_tables
 from cargoscope.plans.loading import load_tables, load_with_quarantine, quarantined_rows
 from cargoscope.schema import LOAD_ORDER, TABLES
 from cargoscope.sources.store import TableStore
@@ -75,6 +76,34 @@ def test_hand_built_employees(spark):
     )
 
 
+def test_key_check_is_spread_over_all_partitions(spark):
+    df = spark.range(1000).selectExpr("if(id = 7, 8, id) id")
+    repeated = duplicate_keys(df, ("id",))
+    assert [r["id"] for r in repeated.collect()] == [8]
+    assert repeated.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _items_and_shipments(spark):
+    # made-up items: number 3 comes twice, number 4 names a shipment that doesn't exist
+    items = spark.createDataFrame([(1, 1), (2, None), (3, 1), (3, 2), (4, 9)], "item_id long, shipment_id long")
+    items = items.selectExpr("*", "'x' description", "1 quantity", "1 weight_kg", "1 volume_m3", "false is_fragile", "false is_hazardous", "1 declared_value")
+    return items, spark.createDataFrame([(1,), (2,)], "shipment_id long")
+
+
+@pytest.mark.parametrize("sent", [0, integrity.SENT_VALUES])
+def test_few_and_many_broken_values_give_the_same_rules(spark, monkeypatch, sent):
+    monkeypatch.setattr(integrity, "SENT_VALUES", sent)
+    items, shipments = _items_and_shipments(spark)
+    got = sorted((r["item_id"], r["shipment_id"] or 0, r["_rules"]) for r in tag_rules(items, "shipment_items", {"shipments": shipments}).collect())
+    assert got == [
+        (1, 1, []),
+        (2, 0, ["not_null:shipment_id"]),
+        (3, 1, ["unique:item_id"]),
+        (3, 2, ["unique:item_id"]),
+        (4, 9, ["foreign_key:shipment_id"]),
+    ]
+
+
 def test_all_or_nothing_load_fails_children_of_failed_parents(spark, data_dir, scratch):
     tables = read_tables(spark, f"{data_dir}/odd")
     status = {r["table_name"]: (r["rows_loaded"], r["status"]) for r in load_tables(spark, tables, TableStore(spark, scratch)).collect()}
