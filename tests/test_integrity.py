@@ -146,3 +146,10 @@ def test_apply_defaults_fills_only_absent_columns(spark):
 def test_clean_fixed_tables_have_no_row_rule_breaks(spark, data_dir, name):
     tables = read_tables(spark, f"{data_dir}/sf0.01", [name])
     assert check_table(name, tables[name]).filter("rule like 'not_null%'").isEmpty()
+
+
+def test_rows_are_tagged_without_a_shuffle(spark, capsys):
+    items, shipments = _items_and_shipments(spark)
+    tag_rules(items, "shipment_items", {"shipments": shipments}).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
